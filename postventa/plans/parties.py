@@ -1 +1,129 @@
-"""placeholder"""
+"""Reports over parties, vehicles and branches: name search under the source's
+Spanish collation, identity clusters, VIN conflicts, vehicle identity and the
+branch scope of a report."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postventa.functions import spanish_fold
+from postventa.operators.graph import connected_components
+from postventa.sources import read_table
+
+DEFAULT_NAME = "ramirez lopez lucia"
+DEFAULT_COMPANY = 1
+ALL_BRANCHES = "0"
+# Markers of catalogue models whose make, model and year come from the
+# vehicle's custom attributes: multi-brand makes and generic model codes.
+MULTI_BRAND = "MULTIMARCA"
+GENERIC_CODE = "ALL"
+
+
+def party_name_search(parties: DataFrame, nombre: str = DEFAULT_NAME) -> DataFrame:
+    """Parties whose name equals ``nombre`` ignoring case, accents on vowels and
+    trailing blanks (ñ stays distinct from n)."""
+    return parties.filter(spanish_fold("razon_social") == spanish_fold(F.lit(nombre))).select("id", "razon_social")
+
+
+def identity_keys(parties: DataFrame) -> DataFrame:
+    """(party id, key) pairs: the trimmed tax id, and the trimmed first phone when
+    it is not blank. Parties sharing a key are the same customer."""
+    nit = parties.select("id", F.concat(F.lit("N:"), F.trim("nit")).alias("key"))
+    tel = parties.filter(F.trim("tel_1") != "").select("id", F.concat(F.lit("T:"), F.trim("tel_1")).alias("key"))
+    return nit.unionByName(tel)
+
+
+def party_identity_clusters(parties: DataFrame) -> DataFrame:
+    """Cluster of every party (the smallest id among the parties linked to it
+    through shared tax ids or phones, by any chain) and the cluster's size."""
+    labels = connected_components(identity_keys(parties))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamano"))
+    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster"), "tamano")
+
+
+def vin_conflicts(vehicles: DataFrame) -> DataFrame:
+    """VINs (case and outer blanks ignored) held by two or more vehicle records."""
+    plate = F.upper(F.regexp_replace("placa", r"[-\s]", ""))
+    out = vehicles.groupBy(F.upper(F.trim("vin")).alias("vin_norm")).agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.min("id").alias("primer_id"),
+        F.max("id").alias("ultimo_id"),
+        F.countDistinct(plate).alias("placas"),
+    )
+    return out.filter(F.col("registros") >= 2)
+
+
+def vehicle_identity(vehicles: DataFrame, catalog: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Year, make and model of each vehicle. For multi-brand makes or generic
+    model codes the vehicle's custom attributes override the catalogue: year
+    from ``campo_13`` (rounded; 0 or unreadable falls back), make from
+    ``campo_11`` without its 2-character prefix, model from ``campo_12``
+    (null or '' falls back). A vehicle with several differing attribute rows
+    takes the greatest (campo_11, campo_12, campo_13) triple."""
+    attrs = attributes.filter(F.col("id_cot_item_lote").isNotNull()).groupBy(
+        F.col("id_cot_item_lote").alias("id")
+    ).agg(F.max(F.struct("campo_11", "campo_12", "campo_13")).alias("a"))
+    items = catalog.select(
+        F.col("id").alias("id_cot_item"),
+        F.col("codigo").alias("c_codigo"),
+        F.col("marca").alias("c_marca"),
+        F.col("descripcion").alias("c_modelo"),
+        F.col("id_veh_ano").alias("c_anio"),
+    )
+    joined = vehicles.select("id", "id_cot_item").join(items, "id_cot_item", "left").join(attrs, "id", "left")
+    override = F.coalesce(
+        F.col("c_marca").contains(MULTI_BRAND) | F.col("c_codigo").contains(GENERIC_CODE), F.lit(False)
+    )
+    year_text = F.round(F.trim(F.col("a.campo_13")).try_cast("decimal(20,4)"), 0).try_cast("int")
+    year = F.when(year_text.isNotNull() & (year_text != 0), year_text).otherwise(F.col("c_anio"))
+    make = F.when(F.col("a.campo_11").isNotNull(), F.substring(F.col("a.campo_11"), 3, 1 << 30)).otherwise(
+        F.col("c_marca")
+    )
+    model = F.when(
+        F.col("a.campo_12").isNotNull() & (F.col("a.campo_12") != ""), F.col("a.campo_12")
+    ).otherwise(F.col("c_modelo"))
+    return joined.select(
+        "id",
+        F.when(override, year).otherwise(F.col("c_anio")).cast("int").alias("anio"),
+        F.when(override, make).otherwise(F.col("c_marca")).alias("marca"),
+        F.when(override, model).otherwise(F.col("c_modelo")).alias("modelo"),
+    )
+
+
+def branch_scope(branches: DataFrame, company: int = DEFAULT_COMPANY, lista: str = ALL_BRANCHES) -> DataFrame:
+    """Branch ids a report covers: all of ``company``'s branches for '0',
+    otherwise the integer tokens of the comma-separated ``lista``, each once
+    (listed ids are taken as given, as the source does)."""
+    if lista.replace(" ", "") == ALL_BRANCHES:
+        return branches.filter(F.col("id_emp") == company).select(F.col("id").alias("id_bodega")).distinct()
+    tokens = branches.sparkSession.range(1).select(F.explode(F.split(F.lit(lista), ",")).alias("t"))
+    ids = tokens.select(F.trim("t").alias("t")).filter(F.col("t").rlike(r"^[+-]?[0-9]+$"))
+    return ids.select(F.col("t").try_cast("bigint").alias("id_bodega")).filter(
+        F.col("id_bodega").isNotNull()
+    ).distinct()
+
+
+# --- jobs -------------------------------------------------------------------
+
+
+def party_name_search_job(spark: SparkSession, root: str, nombre: str = DEFAULT_NAME) -> DataFrame:
+    return party_name_search(read_table(spark, root, "parties"), nombre)
+
+
+def party_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    return party_identity_clusters(read_table(spark, root, "parties"))
+
+
+def vin_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    return vin_conflicts(read_table(spark, root, "vehicles"))
+
+
+def vehicle_identity_job(spark: SparkSession, root: str) -> DataFrame:
+    return vehicle_identity(
+        read_table(spark, root, "vehicles"), read_table(spark, root, "catalog"), read_table(spark, root, "doc_attributes")
+    )
+
+
+def branch_scope_job(spark: SparkSession, root: str, company: int = DEFAULT_COMPANY, lista: str = ALL_BRANCHES) -> DataFrame:
+    return branch_scope(read_table(spark, root, "branches"), company, lista)

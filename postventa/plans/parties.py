@@ -91,12 +91,14 @@ def vehicle_identity(vehicles: DataFrame, catalog: DataFrame, attributes: DataFr
     )
 
 
-def branch_scope(branches: DataFrame, company: int = DEFAULT_COMPANY, lista: str = ALL_BRANCHES) -> DataFrame:
-    """Branch ids a report covers: all of ``company``'s branches for '0',
-    otherwise the integer tokens of the comma-separated ``lista``, each once
-    (listed ids are taken as given, as the source does)."""
+def branch_scope(branches: DataFrame, company: int | None = DEFAULT_COMPANY, lista: str = ALL_BRANCHES) -> DataFrame:
+    """Branch ids a report covers: all of ``company``'s branches for '0' (every
+    branch when ``company`` is None), otherwise the integer tokens of the
+    comma-separated ``lista``, each once (listed ids are taken as given, as the
+    source does)."""
     if lista.replace(" ", "") == ALL_BRANCHES:
-        return branches.filter(F.col("id_emp") == company).select(F.col("id").alias("id_bodega")).distinct()
+        rows = branches if company is None else branches.filter(F.col("id_emp") == company)
+        return rows.select(F.col("id").alias("id_bodega")).distinct()
     tokens = branches.sparkSession.range(1).select(F.explode(F.split(F.lit(lista), ",")).alias("t"))
     ids = tokens.select(F.trim("t").alias("t")).filter(F.col("t").rlike(r"^[+-]?[0-9]+$"))
     return ids.select(F.col("t").try_cast("bigint").alias("id_bodega")).filter(

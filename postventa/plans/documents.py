@@ -205,12 +205,16 @@ def order_milestone_checks(headers: DataFrame) -> DataFrame:
     )
 
 
-def distinct_vehicles_approx(headers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct vehicles billed per branch and month (HyperLogLog++,
-    relative standard deviation ``rsd``; the sketches merge map-side)."""
+def distinct_vehicles_approx(headers: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct vehicles billed per branch and month.
+
+    A DataSketches HLL sketch per group (``2^lg_k`` buckets, about 0.8%
+    relative standard error at the default) is built map-side and merged, so
+    no vehicle id is shuffled. Small groups stay in the sketch's exact list
+    mode, so they come out exact rather than off by a collision."""
     docs = valid_billing_headers(headers)
     return docs.groupBy("id_cot_bodega", month_start("fecha").alias("mes")).agg(
-        F.approx_count_distinct("id_cot_item_lote", rsd).cast("double").alias("vehiculos")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_cot_item_lote", lg_k)).cast("double").alias("vehiculos")
     )
 
 

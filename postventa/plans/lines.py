@@ -170,15 +170,12 @@ def ordinary_billing_lines(headers: DataFrame, lines: DataFrame, warranty: DataF
     warranty/consolidated list, with SQL's null rule: one null id in the list
     empties the result.
 
-    Written as an anti join on the non-null ids plus a semi join against a
-    one-row "the list has no null" guard, so the list is never broadcast whole
+    Written as an anti join on the non-null ids plus a filter on a scalar
+    subquery ("the list holds a null"), so the list is never broadcast whole
     (a null-aware anti join would have to broadcast it)."""
     listed = warranty.filter(F.col("id_factura").isNotNull()).select(F.col("id_factura").alias("id_cot_cotizacion"))
-    guard = warranty.agg(F.count(F.when(F.col("id_factura").isNull(), 1)).alias("nulls")).filter(
-        F.col("nulls") == 0
-    ).select(F.lit(1).alias("__guard"))
-    rows = _valid_lines(headers, lines).join(listed, "id_cot_cotizacion", "left_anti")
-    rows = rows.withColumn("__guard", F.lit(1)).join(guard, "__guard", "left_semi")
+    has_null = warranty.select(F.count(F.when(F.col("id_factura").isNull(), 1))).scalar()
+    rows = _valid_lines(headers, lines).join(listed, "id_cot_cotizacion", "left_anti").filter(has_null == 0)
     return rows.select(
         "id",
         "id_cot_cotizacion",

@@ -7,9 +7,9 @@ overwrites its own partition, so the output is exactly-once; the stream's
 checkpoint records which files were processed, so a restart neither loses nor
 repeats a file. The current result is the latest row per key across batches.
 
-* Daily parts sales keep per-day state under a watermark on the sale day:
-  rows arrive at most 60 days late, so none is dropped, and older state is
-  evicted, keeping the state store bounded.
+* Daily parts sales keep one state row per zone and sale day. Late rows (even
+  far beyond the usual 60 days) still update their day, so there is no
+  watermark; the state grows with the calendar, not with the sales.
 * Net workshop orders drop replayed movements with streaming deduplication on
   (order, movement); rows may arrive in any order, so that state has no
   watermark and grows with the number of distinct movements.
@@ -30,9 +30,6 @@ from postventa.functions import normalized_code
 from postventa.operators.versions import latest_per_key
 from postventa.sources.tables import SCHEMAS
 
-# Rows arrive at most 60 days after the sale; one more day absorbs the
-# truncation of sale times to days.
-LATE_ROWS = "61 days"
 BATCH_COLUMN = "lote"
 
 
@@ -48,20 +45,18 @@ def daily_parts_sales(feed: DataFrame) -> DataFrame:
     """Per zone and sale day: lines, net and returns (negative net), updated as
     late rows arrive. Works on a stream or a table.
 
-    The state key is the sale day as a timestamp (midnight), which carries the
-    watermark, so a day's state is dropped once no row for it can still arrive.
+    No row is ever dropped for lateness, so there is no watermark: the state
+    holds one small row per zone and sale day, which grows with the calendar,
+    not with the number of sales.
     """
-    rows = feed.withColumn("__dia", F.to_date("fecha").cast("timestamp"))
-    if rows.isStreaming:
-        rows = rows.withWatermark("__dia", LATE_ROWS)
-    out = rows.groupBy(normalized_code("zona").alias("zona_norm"), "__dia").agg(
+    out = feed.groupBy(normalized_code("zona").alias("zona_norm"), F.to_date("fecha").alias("dia")).agg(
         F.count(F.lit(1)).alias("lineas"),
         F.sum("neto").alias("neto"),
         F.sum(F.when(F.col("neto") < 0, F.col("neto")).otherwise(F.lit(0))).alias("devoluciones"),
     )
     return out.select(
         "zona_norm",
-        F.to_date("__dia").alias("dia"),
+        "dia",
         "lineas",
         F.col("neto").cast("decimal(26,4)").alias("neto"),
         F.col("devoluciones").cast("decimal(26,4)").alias("devoluciones"),

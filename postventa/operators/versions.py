@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,5 +41,24 @@ def unique_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Document lines without repeated extracts (rows equal in ``id`` are copies)."""
+    """Document lines without repeated extracts (rows equal in ``id`` are copies).
+
+    Keyed on ``id`` alone, so a job that reads a few line columns only reads
+    and shuffles those."""
     return unique_by(lines, ["id"])
+
+
+def unique_rows(df: DataFrame) -> DataFrame:
+    """Rows without exact repeats, as a hash aggregation on the whole row; for
+    tables whose rows equal on their key are copies, when every column is
+    needed anyway (no pruning to lose), this avoids the sort that keeping the
+    first value of each text column per key would need."""
+    return df.distinct()
+
+
+def shared_stage(df: DataFrame) -> DataFrame:
+    """Keep ``df`` once for the several readers of one job instead of deriving it
+    again for each (a derived table read by many joins would otherwise be
+    rescanned and reshuffled every time). Partitions live in executor memory
+    and spill to local disk; a lost partition is recomputed from its lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -307,10 +307,8 @@ def monthly_billing_by_branch(headers: DataFrame, lines: DataFrame, branches: Da
     )
 
 
-def item_business_line(catalog: DataFrame, lines: DataFrame) -> DataFrame:
-    """Body-shop business line of every item used on a line; other groups drop out."""
-    used = lines.select(F.col("id_cot_item").alias("id")).distinct()
-    items = catalog.join(used, "id", "left_semi")
+def classify_items(catalog: DataFrame) -> DataFrame:
+    """Body-shop business line of every catalogue item of the listed groups."""
     group = F.col("id_cot_grupo")
     split = F.when(F.upper("subgrupo").contains("TAL"), text_after_dash("subgrupo")).otherwise(F.lit("VEHICULOS"))
     linea = (
@@ -318,15 +316,27 @@ def item_business_line(catalog: DataFrame, lines: DataFrame) -> DataFrame:
         .when(group == TOT_GROUP, F.lit("TOT"))
         .when(group.isin(*SPLIT_GROUPS), split)
     )
-    return items.filter(group.isin(*NAMED_GROUPS, TOT_GROUP, *SPLIT_GROUPS)).select(
+    return catalog.filter(group.isin(*NAMED_GROUPS, TOT_GROUP, *SPLIT_GROUPS)).select(
         F.col("id").alias("id_cot_item"), linea.alias("linea")
     )
 
 
+def item_business_line(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """Body-shop business line of every item used on a line; other groups drop out."""
+    used = lines.select("id_cot_item").distinct()
+    return classify_items(catalog).join(used, "id_cot_item", "left_semi")
+
+
 # --- warranty invoices ------------------------------------------------------
 
 
 def warranty_lineage(warranty: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Warranty lineage from the raw header and line extracts (see
+    :func:`trace_warranty_lines`)."""
+    return trace_warranty_lines(warranty, current_headers(headers), unique_lines(lines))
+
+
+def trace_warranty_lines(warranty: DataFrame, current: DataFrame, unique: DataFrame) -> DataFrame:
     """Trace each line of a warranty or consolidated invoice to the order line it
     bills, that line's original order and the final order.
 
@@ -334,8 +344,6 @@ def warranty_lineage(warranty: DataFrame, headers: DataFrame, lines: DataFrame)
     (an equi-join on line id); the invoice's link must then name the order
     line's document, that document's parent, or one of the two production-order
     links, a residual condition evaluated on the joined row."""
-    current = current_headers(headers)
-    unique = unique_lines(lines)
     invoice_ids = warranty.filter(F.col("id_factura").isNotNull()).select(
         F.col("id_factura").alias("id_cot_cotizacion")
     ).distinct()

@@ -22,6 +22,8 @@ JOBS = [
 
 
 def _plan(df, capsys) -> str:
+    # Stages other jobs of this session keep cached would stand in for scans.
+    df.sparkSession.catalog.clearCache()
     capsys.readouterr()
     df.explain(mode="formatted")
     return capsys.readouterr().out

@@ -9,6 +9,7 @@ from postventa.functions.expressions import (
     month_start,
     normalized_code,
     spanish_fold,
+    spanish_text,
     text_after_dash,
     to_integer,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "month_start",
     "normalized_code",
     "spanish_fold",
+    "spanish_text",
     "text_after_dash",
     "to_integer",
 ]

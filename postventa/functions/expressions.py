@@ -60,6 +60,15 @@ def normalized_code(c: str | Column) -> Column:
     return F.upper(F.rtrim(_col(c)))
 
 
+SPANISH_COLLATION = "es_CI_AI_RTRIM"
+
+
+def spanish_text(c: str | Column) -> Column:
+    """Text under Spark's Spanish collation, ignoring case, accents and trailing
+    blanks while keeping ñ apart from n: how the source system compares names."""
+    return F.collate(_col(c), SPANISH_COLLATION)
+
+
 def spanish_fold(c: str | Column) -> Column:
     """Fold text the way a case- and accent-insensitive Spanish collation compares it:
     lower case, trailing blanks removed, accents on vowels dropped; ñ stays distinct."""

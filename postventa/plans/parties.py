@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postventa.functions import spanish_fold
+from postventa.functions import spanish_text
 from postventa.operators.graph import connected_components
 from postventa.sources import read_table
 
@@ -23,7 +23,7 @@ GENERIC_CODE = "ALL"
 def party_name_search(parties: DataFrame, nombre: str = DEFAULT_NAME) -> DataFrame:
     """Parties whose name equals ``nombre`` ignoring case, accents on vowels and
     trailing blanks (ñ stays distinct from n)."""
-    return parties.filter(spanish_fold("razon_social") == spanish_fold(F.lit(nombre))).select("id", "razon_social")
+    return parties.filter(spanish_text("razon_social") == F.lit(nombre)).select("id", "razon_social")
 
 
 def identity_keys(parties: DataFrame) -> DataFrame:

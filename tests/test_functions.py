@@ -12,6 +12,7 @@ from postventa.functions import (
     hours_between,
     money_text,
     spanish_fold,
+    spanish_text,
     text_after_dash,
     to_integer,
 )
@@ -63,3 +64,12 @@ def test_money_text(spark):
     rows = [("1234567.125",), ("-0.5",), ("0.004",), (None,)]
     got = _one(spark, money_text(F.col("c").cast("decimal(16,4)")), "c string", rows)
     assert got == ["1,234,567.13", "-0.50", "0.00", None]
+
+
+def test_spanish_collation_equality(spark):
+    rows = [("Ramírez López ",), ("RAMIREZ LOPEZ",), ("PEÑA",), ("PENA",), (" ramirez lopez",)]
+    df = spark.createDataFrame(rows, "c string")
+    same = [r[0] for r in df.select(spanish_text("c") == F.lit("ramirez lopez")).collect()]
+    assert same == [True, True, False, False, False]
+    enye = [r[0] for r in df.select(spanish_text("c") == F.lit("peña")).collect()]
+    assert enye == [False, False, True, False, False]

@@ -39,10 +39,6 @@ DEFAULT_BACKLOG_AT = dt.datetime(2023, 6, 30, 18, 0)
 MONEY_SUM = "decimal(26,4)"
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_headers(read_table(spark, root, "doc_headers"))
-
-
 def valid_billing_headers(headers: DataFrame) -> DataFrame:
     """Current headers of invoices and credit notes that count."""
     return current_headers(headers).filter(is_valid_billing())

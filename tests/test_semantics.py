@@ -6,22 +6,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql.types import StructType
-
 from postventa.plans import ledger, lines, parties, sales, staff
-from postventa.sources.tables import SCHEMAS
+from tests.tables import table
 
 D = Decimal
 
 
-def _table(spark, name, rows: list[dict]):
-    schema = StructType.fromDDL(SCHEMAS[name])
-    full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
-    return spark.createDataFrame(full, schema)
-
-
 def test_matrix_keeps_null_group_apart(spark):
-    feed = _table(spark, "parts_feed", [
+    feed = table(spark, "parts_feed", [
         dict(fecha=dt.datetime(2021, 1, 5), registrado=dt.datetime(2021, 1, 5), zona="Zona 1 ", id_factura=1,
              linea_negocio="a", original_alt="o", marca="m", canal="c", neto=D("1")),
         dict(fecha=dt.datetime(2021, 1, 6), registrado=dt.datetime(2021, 1, 6), zona="ZONA 1", id_factura=2,
@@ -44,7 +36,7 @@ def test_ledger_balance_and_net_sales(spark):
         dict(anio=2021, mes=12, codigo_nivel6="411101", codigo_nivel8="41110102", cuenta="41110102", centro_costo="A",
              descripcion_nivel6="VENTAS", descripcion_nivel8="VENTAS REPUESTOS", suma_debito=D("0"), suma_credito=D("-50")),
     ]
-    entries = _table(spark, "ledger_entries", rows + rows[:1])  # one repeated extract row
+    entries = table(spark, "ledger_entries", rows + rows[:1])  # one repeated extract row
     balance = {r.codigo: r.saldo for r in ledger.ledger_balance(entries, 2021, 12, "411101").collect()}
     assert balance == {"411101": D("-150"), "41110101": D("-100"), "41110102": D("-50")}
     assert ledger.net_sales(ledger.ledger_balance(entries, 2021, 12, "411101")).collect()[0][0] == D("-150")
@@ -54,7 +46,7 @@ def test_ledger_balance_and_net_sales(spark):
 
 
 def test_branch_scope(spark):
-    branches = _table(spark, "branches", [
+    branches = table(spark, "branches", [
         dict(id=1, id_emp=1, descripcion="A", zona="Zona 1"), dict(id=2, id_emp=1, descripcion="B", zona="Zona 1"),
         dict(id=3, id_emp=2, descripcion="C", zona="Zona 2"),
     ])
@@ -73,7 +65,7 @@ def test_roster_codes(spark):
         {**base, "cod_mf": 4, "sucursal": "1", "zona": "ZONA 1", "u_marca": "GAC", "u_departamento": None},
         {**base, "cod_mf": 5, "sucursal": "1", "zona": "ZONA 1", "u_marca": "GAC", "u_linea_negocio": "x"},
     ]
-    staff_rows = _table(spark, "staff_months", rows + rows[:1])
+    staff_rows = table(spark, "staff_months", rows + rows[:1])
     got = {r.codigo_tecnico: r for r in staff.workshop_roster(staff_rows, dt.date(2021, 3, 31)).collect()}
     assert set(got) == {1, 2}
     assert (got[1].id_bodega_homologado, got[1].id_zona, got[1].id_marca, got[1].id_empresa) == (1222, 2, 1, 1)
@@ -81,7 +73,7 @@ def test_roster_codes(spark):
 
 
 def test_not_in_list_with_and_without_null(spark):
-    headers = _table(spark, "doc_headers", [
+    headers = table(spark, "doc_headers", [
         dict(id=10, sw=1, fecha=dt.datetime(2021, 1, 1), fecha_modificacion=dt.datetime(2021, 1, 1), id_cot_bodega=1,
              id_cot_cliente=1, id_cot_tipo=1, id_emp=1, numero_cotizacion=1, tipo_descripcion="FACTURA"),
         dict(id=11, sw=-1, fecha=dt.datetime(2021, 1, 2), fecha_modificacion=dt.datetime(2021, 1, 2), id_cot_bodega=1,
@@ -91,7 +83,7 @@ def test_not_in_list_with_and_without_null(spark):
     ])
     line = dict(cantidad=D("1"), porcentaje_iva=D("12"), precio_cotizado=D("5"), renglon=1, id_cot_item=1,
                 fecha_tran=dt.datetime(2021, 1, 1))
-    doc_lines = _table(spark, "doc_lines", [
+    doc_lines = table(spark, "doc_lines", [
         {**line, "id": 100, "id_cot_cotizacion": 10, "cantidad_und": D("2")},
         {**line, "id": 101, "id_cot_cotizacion": 11, "cantidad_und": D("1")},
         {**line, "id": 102, "id_cot_cotizacion": 12, "cantidad_und": D("3")},

@@ -1,6 +1,6 @@
 """Scalar column expressions.
 
-Date arithmetic follows the source system's conventions: a difference in hours
+Date arithmetic follows the operational database's conventions: a difference in hours
 counts the hour boundaries crossed (10:59 to 11:01 is one hour) and a difference
 in days counts the midnights crossed. Both are computed from calendar fields of
 zone-less timestamps, so they do not depend on the session time zone.
@@ -56,7 +56,7 @@ def to_integer(c: str | Column) -> Column:
 
 
 def normalized_code(c: str | Column) -> Column:
-    """Upper case without trailing blanks: how the source compares zone and code labels."""
+    """Upper case without trailing blanks: how the operational database compares zone and code labels."""
     return F.upper(F.rtrim(_col(c)))
 
 
@@ -65,7 +65,7 @@ SPANISH_COLLATION = "es_CI_AI_RTRIM"
 
 def spanish_text(c: str | Column) -> Column:
     """Text under Spark's Spanish collation, ignoring case, accents and trailing
-    blanks while keeping ñ apart from n: how the source system compares names."""
+    blanks while keeping ñ apart from n: how the operational database compares names."""
     return F.collate(_col(c), SPANISH_COLLATION)
 
 

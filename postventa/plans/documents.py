@@ -356,7 +356,7 @@ def top_document_per_order(headers: DataFrame) -> DataFrame:
 
 def credit_note_per_order(headers: DataFrame) -> DataFrame:
     """Per work order, one of the linked documents typed as credit note ('NC...').
-    The source takes any one; this takes the smallest id so reruns agree."""
+    Any candidate would do; this takes the smallest id so reruns agree."""
     candidates = current_headers(headers).filter(
         F.col("id_cot_cotizacion_sig").isNotNull() & is_credit_note_type()
     )

@@ -1,5 +1,5 @@
-"""Reports over parties, vehicles and branches: name search under the source's
-Spanish collation, identity clusters, VIN conflicts, vehicle identity and the
+"""Reports over parties, vehicles and branches: name search under the operational
+database's Spanish collation, identity clusters, VIN conflicts, vehicle identity and the
 branch scope of a report."""
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def branch_scope(branches: DataFrame, company: int | None = DEFAULT_COMPANY, lis
     """Branch ids a report covers: all of ``company``'s branches for '0' (every
     branch when ``company`` is None), otherwise the integer tokens of the
     comma-separated ``lista``, each once (listed ids are taken as given, as the
-    source does)."""
+    original report does)."""
     if lista.replace(" ", "") == ALL_BRANCHES:
         rows = branches if company is None else branches.filter(F.col("id_emp") == company)
         return rows.select(F.col("id").alias("id_bodega")).distinct()

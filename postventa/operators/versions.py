@@ -48,14 +48,6 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return unique_by(lines, ["id"])
 
 
-def unique_rows(df: DataFrame) -> DataFrame:
-    """Rows without exact repeats, as a hash aggregation on the whole row; for
-    tables whose rows equal on their key are copies, when every column is
-    needed anyway (no pruning to lose), this avoids the sort that keeping the
-    first value of each text column per key would need."""
-    return df.distinct()
-
-
 def shared_stage(df: DataFrame) -> DataFrame:
     """Keep ``df`` once for the several readers of one job instead of deriving it
     again for each (a derived table read by many joins would otherwise be

@@ -333,31 +333,44 @@ def item_business_line(catalog: DataFrame, lines: DataFrame) -> DataFrame:
 def warranty_lineage(warranty: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Warranty lineage from the raw header and line extracts (see
     :func:`trace_warranty_lines`)."""
-    return trace_warranty_lines(warranty, current_headers(headers), unique_lines(lines))
+    return trace_warranty_lines(warranty, current_headers(headers), lines)
 
 
-def trace_warranty_lines(warranty: DataFrame, current: DataFrame, unique: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Lines, without repeats, whose ``key`` is one of ``ids``' single column.
+
+    The restriction is a semi join applied before repeats are removed (repeats
+    are exact copies, so they share every key), so only the lines asked for are
+    shuffled, however large the line table is."""
+    wanted = ids.select(ids.columns[0]).withColumnRenamed(ids.columns[0], key)
+    return unique_lines(lines.join(wanted, key, "left_semi"))
+
+
+def trace_warranty_lines(warranty: DataFrame, current: DataFrame, lines: DataFrame) -> DataFrame:
     """Trace each line of a warranty or consolidated invoice to the order line it
     bills, that line's original order and the final order.
 
     The order line is found by the invoice line's ``id_componenteprincipalest``
     (an equi-join on line id); the invoice's link must then name the order
     line's document, that document's parent, or one of the two production-order
-    links, a residual condition evaluated on the joined row."""
-    invoice_ids = warranty.filter(F.col("id_factura").isNotNull()).select(
-        F.col("id_factura").alias("id_cot_cotizacion")
-    ).distinct()
-    invoices = current.join(invoice_ids.withColumnRenamed("id_cot_cotizacion", "id"), "id", "left_semi").select(
+    links, a residual condition evaluated on the joined row. ``current`` holds
+    the current header versions; ``lines`` may hold repeats. Only the listed
+    invoices' lines, the order lines they name and those lines' returns are read
+    from ``lines``."""
+    invoice_ids = warranty.filter(F.col("id_factura").isNotNull()).select(F.col("id_factura").alias("id")).distinct()
+    invoices = current.join(invoice_ids, "id", "left_semi").select(
         F.col("id").alias("id_cot_cotizacion"), F.col("id_cot_cotizacion_sig").alias("orden_final")
     )
-    invoice_lines = unique.join(invoices, "id_cot_cotizacion").select(
+    invoice_lines = lines_of(lines, invoices, "id_cot_cotizacion").join(invoices, "id_cot_cotizacion").select(
         F.col("id_cot_cotizacion").alias("id_factura"),
         F.col("id").alias("id_linea_factura"),
         F.col("id_componenteprincipalest").alias("id_linea_orden"),
         "orden_final",
     )
+    named = lines_of(lines, invoice_lines.select("id_linea_orden").filter(F.col("id_linea_orden").isNotNull()), "id")
+    returns = returned_quantities(lines_of(lines, named.select("id"), "id_cot_cotizacion_item_dev"))
     order_lines = (
-        unique.join(returned_quantities(unique), "id", "left")
+        named.join(returns, "id", "left")
         .filter(
             (F.col("id_cot_tipo_tran").isNull() | ~F.col("id_cot_tipo_tran").isin(*EXCLUDED_TRANSACTIONS))
             & F.col("tipo_operacion").isNotNull()

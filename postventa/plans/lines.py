@@ -24,7 +24,7 @@ from postventa.operators.documents import (
     WORK_ORDER,
     is_valid_billing,
 )
-from postventa.operators.versions import current_headers, unique_lines
+from postventa.operators.versions import current_headers, shared_stage, unique_lines
 from postventa.plans.documents import order_family
 from postventa.session import output_location
 from postventa.sources import read_table
@@ -83,6 +83,16 @@ def returned_quantities(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(lines: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Lines, without repeats, whose ``key`` is one of ``ids``' single column.
+
+    The restriction is a semi join applied before repeats are removed (repeats
+    are exact copies, so they share every key), so only the lines asked for are
+    shuffled, however large the line table is."""
+    wanted = ids.select(ids.columns[0]).withColumnRenamed(ids.columns[0], key)
+    return unique_lines(lines.join(wanted, key, "left_semi"))
+
+
 def _valid_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of valid invoices and credit notes, with the header's sw, branch and date."""
     valid = current_headers(headers).filter(is_valid_billing()).select(
@@ -91,7 +101,7 @@ def _valid_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("id_cot_bodega").alias("doc_bodega"),
         F.col("fecha").alias("doc_fecha"),
     )
-    return unique_lines(lines).join(valid, "id_cot_cotizacion")
+    return lines_of(lines, valid, "id_cot_cotizacion").join(valid, "id_cot_cotizacion")
 
 
 # --- line-level reports -----------------------------------------------------
@@ -101,11 +111,11 @@ def credit_reversal(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Credit-note lines with minus the hours and minus the price of the invoice
     line they reverse (null when the link or the line is missing)."""
     notes = current_headers(headers).filter(F.col("sw") == CREDIT_NOTE).select(F.col("id").alias("id_cot_cotizacion"))
-    unique = unique_lines(lines)
-    credit_lines = unique.join(notes, "id_cot_cotizacion", "left_semi").select(
+    credit_lines = lines_of(lines, notes, "id_cot_cotizacion").select(
         "id", F.col("id_cot_cotizacion_item_dev").alias("id_original")
     )
-    originals = unique.select(
+    reversed_ids = credit_lines.select("id_original").filter(F.col("id_original").isNotNull())
+    originals = lines_of(lines, reversed_ids, "id").select(
         F.col("id").alias("id_original"), F.col("tiempo").alias("o_tiempo"), F.col("precio_cotizado").alias("o_precio")
     )
     joined = credit_lines.join(originals, "id_original", "left")
@@ -119,7 +129,8 @@ def credit_reversal(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 def lines_net_of_returns(lines: DataFrame) -> DataFrame:
     """Lines with quantity left after their returns: returned and remaining quantity."""
-    unique = unique_lines(lines)
+    # One narrow projection for both uses, so Spark reuses a single shuffle.
+    unique = unique_lines(lines.select("id", "cantidad", "id_cot_cotizacion_item_dev"))
     joined = unique.select("id", "cantidad").join(returned_quantities(unique), "id", "left")
     devuelta = F.coalesce(F.col("devuelta"), F.lit(0)).cast("decimal(20,2)")
     restante = (F.col("cantidad") - devuelta).cast("decimal(21,2)")
@@ -133,9 +144,8 @@ def unbilled_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     order_docs = current_headers(headers).filter(F.col("sw").isin(SUB_ORDER, WORK_ORDER)).select(
         F.col("id").alias("id_cot_cotizacion")
     )
-    unique = unique_lines(lines)
-    order_lines = unique.join(order_docs, "id_cot_cotizacion", "left_semi")
-    return order_lines.join(billed_line_ids(unique), "id", "left_anti").select(
+    order_lines = lines_of(lines, order_docs, "id_cot_cotizacion")
+    return order_lines.join(billed_line_ids(lines), "id", "left_anti").select(
         "id", "id_cot_cotizacion", "facturar_a"
     )
 
@@ -146,14 +156,14 @@ def invoice_price_deviation(headers: DataFrame, lines: DataFrame) -> DataFrame:
     invoices = current_headers(headers).filter(is_valid_billing() & (F.col("sw") == INVOICE)).select(
         F.col("id").alias("id_cot_cotizacion")
     )
-    unique = unique_lines(lines)
-    billed = unique.join(invoices, "id_cot_cotizacion", "left_semi").select(
+    billed = lines_of(lines, invoices, "id_cot_cotizacion").select(
         "id",
         F.col("id_componenteprincipalest").alias("id_linea_orden"),
         F.col("precio_cotizado").alias("precio_factura"),
         F.col("cantidad_und").alias("cantidad_factura"),
     )
-    order_lines = unique.select(
+    named = billed.select("id_linea_orden").filter(F.col("id_linea_orden").isNotNull())
+    order_lines = lines_of(lines, named, "id").select(
         F.col("id").alias("id_linea_orden"),
         F.col("precio_cotizado").alias("precio_orden"),
         F.col("cantidad_und").alias("cantidad_orden"),
@@ -191,9 +201,11 @@ def pending_work_by_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Unbilled work and supplies of each work order and its direct sub-orders,
     net (abs(p) * abs(q)) and with VAT (p * q * (1 + VAT/100)), exact."""
     family = order_family(headers).withColumnRenamed("id_documento", "id_cot_cotizacion")
-    unique = unique_lines(lines)
-    pending = unique.join(billed_line_ids(unique), "id", "left_anti")
-    rows = pending.join(family, "id_cot_cotizacion")
+    candidates = lines_of(lines, family.select("id_cot_cotizacion"), "id_cot_cotizacion")
+    billed = billed_line_ids(
+        lines.join(candidates.select(F.col("id").alias("id_componenteprincipalest")), "id_componenteprincipalest", "left_semi")
+    )
+    rows = candidates.join(billed, "id", "left_anti").join(family, "id_cot_cotizacion")
     gross = (F.col("precio_cotizado") * F.col("cantidad_und")).cast(LINE_AMOUNT) * vat_factor()
     zero = F.lit(0).cast("decimal(38,10)")
 
@@ -234,7 +246,7 @@ def parts_served(headers: DataFrame, lines: DataFrame, parties: DataFrame, days:
     )
     itself = anchors.select(F.col("id_orden").alias("id_cot_cotizacion"), "id_orden")
     docs = itself.unionByName(linked.join(anchors.select("id_orden"), "id_orden", "left_semi"))
-    parts = unique_lines(lines).filter(F.col("tipo_operacion") == SPARE_PARTS).select(
+    parts = lines_of(lines.filter(F.col("tipo_operacion") == SPARE_PARTS), docs, "id_cot_cotizacion").select(
         "id_cot_cotizacion", "cantidad", "fecha_tran"
     )
     rows = parts.join(docs, "id_cot_cotizacion").join(anchors, "id_orden")
@@ -336,16 +348,6 @@ def warranty_lineage(warranty: DataFrame, headers: DataFrame, lines: DataFrame)
     return trace_warranty_lines(warranty, current_headers(headers), lines)
 
 
-def lines_of(lines: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Lines, without repeats, whose ``key`` is one of ``ids``' single column.
-
-    The restriction is a semi join applied before repeats are removed (repeats
-    are exact copies, so they share every key), so only the lines asked for are
-    shuffled, however large the line table is."""
-    wanted = ids.select(ids.columns[0]).withColumnRenamed(ids.columns[0], key)
-    return unique_lines(lines.join(wanted, key, "left_semi"))
-
-
 def trace_warranty_lines(warranty: DataFrame, current: DataFrame, lines: DataFrame) -> DataFrame:
     """Trace each line of a warranty or consolidated invoice to the order line it
     bills, that line's original order and the final order.
@@ -466,7 +468,7 @@ def doc_lines_clean_job(spark: SparkSession, root: str, location: str | None = N
     """Write document lines without repeats as a clean table, and lines whose
     document is unknown to a quarantine table beside it; return the clean table."""
     headers = read_table(spark, root, "doc_headers").select(F.col("id").alias("id_cot_cotizacion")).distinct()
-    unique = unique_lines(read_table(spark, root, "doc_lines"))
+    unique = shared_stage(unique_lines(read_table(spark, root, "doc_lines")))
     clean = unique.join(headers, "id_cot_cotizacion", "left_semi").select(
         "id",
         "id_cot_cotizacion",
@@ -485,4 +487,5 @@ def doc_lines_clean_job(spark: SparkSession, root: str, location: str | None = N
     target = output_location(spark, "doc_lines_clean", location)
     write_table(clean, target)
     write_table(orphans, target + "_cuarentena")
+    unique.unpersist()
     return read_written(spark, target)

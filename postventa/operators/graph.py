@@ -62,6 +62,8 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         if now == resolved:
             break
         resolved = now
+    else:
+        raise RuntimeError(f"links still resolving after {max_rounds} rounds; raise max_rounds")
     return state.select(
         "id",
         F.when(F.col("done"), F.col("target")).alias("root"),
@@ -96,5 +98,5 @@ def connected_components(members: DataFrame, max_rounds: int = 200) -> DataFrame
         changed = jumped.filter(F.col("new") != F.col("label")).count()
         labels = jumped.select("id", F.col("new").alias("label"))
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")

@@ -8,6 +8,7 @@ from postventa.functions.expressions import (
     money_text,
     month_start,
     normalized_code,
+    on_days,
     spanish_fold,
     spanish_text,
     text_after_dash,
@@ -21,6 +22,7 @@ __all__ = [
     "money_text",
     "month_start",
     "normalized_code",
+    "on_days",
     "spanish_fold",
     "spanish_text",
     "text_after_dash",

@@ -8,6 +8,8 @@ zone-less timestamps, so they do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,3 +82,16 @@ def money_text(c: str | Column) -> Column:
     thousands groups, '.' before the decimals, leading '-' for negatives."""
     rounded = F.round(_col(c).cast("decimal(38,4)"), 2)
     return F.format_number(rounded, 2)
+
+
+def on_days(c: str | Column, start: dt.date | None, end: dt.date | None) -> Column:
+    """Timestamp within whole days ``start`` .. ``end`` (23:59 on ``end``
+    counts; either bound open when None), written as a half-open range on the
+    column itself so the predicate reaches the Parquet scan."""
+    col = _col(c)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (col >= F.lit(dt.datetime.combine(start, dt.time())))
+    if end is not None:
+        cond = cond & (col < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+    return cond

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postventa.functions import money_text, month_start, normalized_code
+from postventa.functions import money_text, month_start, normalized_code, on_days
 from postventa.operators.matrix import (
     matrix_drill,
     matrix_order,
@@ -57,14 +57,6 @@ def in_zones(zones: Sequence[str]):
     return normalized_code("zona").isin(_check_zones(zones))
 
 
-def on_days(col: str, start: dt.date, end: dt.date):
-    """Timestamp within whole days ``start`` .. ``end`` (23:59 on ``end`` counts),
-    written as a half-open range so it can be pushed into the scan."""
-    return (F.col(col) >= F.lit(dt.datetime.combine(start, dt.time()))) & (
-        F.col(col) < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
-    )
-
-
 def month_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
     """First and last day of ``as_of``'s calendar month."""
     first = as_of.replace(day=1)
@@ -181,6 +173,21 @@ def parts_feed_late_audit(feed: DataFrame, late_hours: int = 48) -> DataFrame:
     )
 
 
+def parts_channel_mix(feed: DataFrame) -> DataFrame:
+    """Per zone and month of sale: net sales of each channel and its share of the
+    zone's month (null when that total is 0 or null). The total per zone and
+    month is a second, small aggregation joined back, not a window over the
+    month's rows."""
+    rows = feed.select(normalized_code("zona").alias("zona_norm"), month_start("fecha").alias("mes"), "canal", "neto")
+    cells = rows.groupBy("zona_norm", "mes", "canal").agg(F.sum("neto").alias("neto"))
+    totals = cells.groupBy("zona_norm", "mes").agg(F.sum("neto").alias("__total"))
+    joined = cells.join(totals, ["zona_norm", "mes"])
+    share = F.when(F.col("__total") != 0, F.col("neto").cast("double") / F.col("__total").cast("double"))
+    return joined.select(
+        "zona_norm", "mes", "canal", F.col("neto").cast(MONEY_SUM).alias("neto"), share.alias("participacion")
+    )
+
+
 # --- workshop matrices ------------------------------------------------------
 
 
@@ -224,6 +231,18 @@ def workshop_units_daily(feed: DataFrame) -> DataFrame:
     ).agg(F.sum(F.col("sw").cast("bigint")).alias("unidades"))
 
 
+def workshop_cancellation_rate(feed: DataFrame) -> DataFrame:
+    """Per zone, month and order type: orders opened, orders cancelled and the
+    cancellation rate (null without openings). Replayed movements count once."""
+    moves = unique_by(feed, ["nro_orden", "sw"])
+    out = moves.groupBy(normalized_code("zona").alias("zona_norm"), month_start("fecha").alias("mes"), "tipo_orden").agg(
+        F.count(F.when(F.col("sw") == 1, 1)).alias("aperturas"),
+        F.count(F.when(F.col("sw") == -1, 1)).alias("anulaciones"),
+    )
+    rate = F.when(F.col("aperturas") > 0, F.col("anulaciones") / F.col("aperturas"))
+    return out.withColumn("tasa", rate)
+
+
 # --- stacked reports --------------------------------------------------------
 
 _STACK = ["section", "grouping_id", "r1", "r2", "r3", "col", "valor"]
@@ -340,6 +359,14 @@ def parts_monthly_snapshot_job(
     return stored.select("periodo", "zona", "grouping_id", *PARTS_ROWS, PARTS_COLUMN, "neto")
 
 
+def parts_channel_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return parts_channel_mix(read_table(spark, root, "parts_feed"))
+
+
+def workshop_cancellation_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return workshop_cancellation_rate(read_table(spark, root, "workshop_feed"))
+
+
 def workshop_units_job(
     spark: SparkSession, root: str, zone: str = ZONES[0], as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -141,7 +142,49 @@ def start_header_merge(versions: DataFrame, checkpoint: str, target: str, availa
     return writer.start()
 
 
-def current_headers_table(spark: SparkSession, target: str) -> DataFrame:
-    """The merged header table: the latest version of every id over all batches."""
+SNAPSHOT_COLUMN = "hasta_lote"
+
+
+def compact_headers(spark: SparkSession, target: str, snapshots: str) -> int | None:
+    """Fold the logged batches into a snapshot of the current versions, stored
+    under ``snapshots`` in a new partition named by the last batch it covers
+    (earlier snapshots and the log stay as they are). Readers then combine the
+    newest snapshot with the batches after it, so reading the table no longer
+    reshuffles every version ever logged. Returns the last batch covered."""
+    logged = spark.read.parquet(target)
+    last = logged.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    base = _current_versions(spark, target, snapshots)
+    folded = base.filter(F.col(BATCH_COLUMN) <= last) if base is not None else None
+    current = latest_per_key(folded, ["id"], "fecha_modificacion").drop(BATCH_COLUMN)
+    (
+        current.withColumn(SNAPSHOT_COLUMN, F.lit(last))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_COLUMN)
+        .parquet(snapshots)
+    )
+    return last
+
+
+def _current_versions(spark: SparkSession, target: str, snapshots: str | None) -> DataFrame | None:
+    """Candidate rows of the current table: the newest snapshot (as batch -1)
+    and the logged batches after it."""
     logged = spark.read.parquet(target)
-    return latest_per_key(logged, ["id"], "fecha_modificacion").select(*HEADER_VERSION_COLUMNS)
+    if snapshots is None:
+        return logged
+    try:
+        snap = spark.read.parquet(snapshots)
+    except AnalysisException:  # no snapshot written yet
+        return logged
+    upto = snap.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    newest = snap.filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN).withColumn(BATCH_COLUMN, F.lit(-1))
+    return newest.unionByName(logged.filter(F.col(BATCH_COLUMN) > upto), allowMissingColumns=True)
+
+
+def current_headers_table(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:
+    """The merged header table: the latest version of every id over the newest
+    snapshot (if any) and the batches logged since."""
+    rows = _current_versions(spark, target, snapshots)
+    return latest_per_key(rows, ["id"], "fecha_modificacion").select(*HEADER_VERSION_COLUMNS)

@@ -13,6 +13,7 @@ from postventa.functions.expressions import (
     spanish_text,
     text_after_dash,
     to_integer,
+    year_from_text,
 )
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "spanish_text",
     "text_after_dash",
     "to_integer",
+    "year_from_text",
 ]

@@ -57,6 +57,12 @@ def to_integer(c: str | Column) -> Column:
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
+def year_from_text(c: str | Column) -> Column:
+    """Whole year from free text: a number rounded half up ('2019.5' gives 2020),
+    null for text that is not a number."""
+    return F.round(F.trim(_col(c)).try_cast("decimal(38,12)"), 0).try_cast("int")
+
+
 def normalized_code(c: str | Column) -> Column:
     """Upper case without trailing blanks: how the operational database compares zone and code labels."""
     return F.upper(F.rtrim(_col(c)))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postventa.functions import spanish_text
+from postventa.functions import spanish_text, year_from_text
 from postventa.operators.graph import connected_components
 from postventa.sources import read_table
 
@@ -75,7 +75,7 @@ def vehicle_identity(vehicles: DataFrame, catalog: DataFrame, attributes: DataFr
     override = F.coalesce(
         F.col("c_marca").contains(MULTI_BRAND) | F.col("c_codigo").contains(GENERIC_CODE), F.lit(False)
     )
-    year_text = F.round(F.trim(F.col("a.campo_13")).try_cast("decimal(20,4)"), 0).try_cast("int")
+    year_text = year_from_text(F.col("a.campo_13"))
     year = F.when(year_text.isNotNull() & (year_text != 0), year_text).otherwise(F.col("c_anio"))
     make = F.when(F.col("a.campo_11").isNotNull(), F.substring(F.col("a.campo_11"), 3, 1 << 30)).otherwise(
         F.col("c_marca")

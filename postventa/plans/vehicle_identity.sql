@@ -5,7 +5,7 @@ WITH a AS (
   FROM doc_attributes WHERE id_cot_item_lote IS NOT NULL GROUP BY 1
 ), j AS (
   SELECT v.id, c.codigo, c.marca, c.descripcion, c.id_veh_ano, a.t.c11 AS c11, a.t.c12 AS c12,
-         TRY_CAST(round(TRY_CAST(trim(a.t.c13) AS DECIMAL(20,4)), 0) AS INTEGER) AS y
+         TRY_CAST(round(TRY_CAST(trim(a.t.c13) AS DECIMAL(38,12)), 0) AS INTEGER) AS y
   FROM vehicles v LEFT JOIN catalog c ON c.id = v.id_cot_item LEFT JOIN a ON a.id = v.id
 )
 SELECT id,

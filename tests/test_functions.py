@@ -15,6 +15,7 @@ from postventa.functions import (
     spanish_text,
     text_after_dash,
     to_integer,
+    year_from_text,
 )
 
 
@@ -73,3 +74,8 @@ def test_spanish_collation_equality(spark):
     assert same == [True, True, False, False, False]
     enye = [r[0] for r in df.select(spanish_text("c") == F.lit("peña")).collect()]
     assert enye == [False, False, True, False, False]
+
+
+def test_year_from_text(spark):
+    rows = [("2019.5",), (" 2021 ",), ("0",), ("",), ("abc",), (None,), ("2019.49995",)]
+    assert _one(spark, year_from_text("c"), "c string", rows) == [2020, 2021, 0, None, None, None, 2019]

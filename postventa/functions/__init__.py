@@ -8,6 +8,7 @@ from postventa.functions.expressions import (
     money_text,
     month_start,
     normalized_code,
+    ntz_literal,
     on_days,
     spanish_fold,
     spanish_text,
@@ -23,6 +24,7 @@ __all__ = [
     "money_text",
     "month_start",
     "normalized_code",
+    "ntz_literal",
     "on_days",
     "spanish_fold",
     "spanish_text",

@@ -90,6 +90,15 @@ def money_text(c: str | Column) -> Column:
     return F.format_number(rounded, 2)
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal with the given wall-clock time, whatever the
+    session's or the machine's time zone (built from text, not from a Python
+    datetime, which Spark would read as an instant)."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def on_days(c: str | Column, start: dt.date | None, end: dt.date | None) -> Column:
     """Timestamp within whole days ``start`` .. ``end`` (23:59 on ``end``
     counts; either bound open when None), written as a half-open range on the
@@ -97,7 +106,7 @@ def on_days(c: str | Column, start: dt.date | None, end: dt.date | None) -> Colu
     col = _col(c)
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (col >= F.lit(dt.datetime.combine(start, dt.time())))
+        cond = cond & (col >= ntz_literal(start))
     if end is not None:
-        cond = cond & (col < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+        cond = cond & (col < ntz_literal(end + dt.timedelta(days=1)))
     return cond

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postventa.functions import days_between, fiscal_number, hours_between, month_start
+from postventa.functions import days_between, fiscal_number, hours_between, month_start, ntz_literal
 from postventa.operators.documents import (
     CREDIT_NOTE,
     INVOICE,
@@ -235,7 +235,7 @@ def stay_time_quantiles(headers: DataFrame, accuracy: int = 10000) -> DataFrame:
 def workshop_backlog(headers: DataFrame, branches: DataFrame, as_of: dt.datetime = DEFAULT_BACKLOG_AT) -> DataFrame:
     """Vehicles in the workshop at ``as_of`` per branch: count, oldest opening,
     mean age in days and how many are past their promised date."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     open_orders = _work_orders(headers).filter(
         not_voided()
         & (F.col("fecha") <= at)
@@ -271,7 +271,7 @@ def cycle_times(headers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
     boundaries crossed, days count midnights; open orders run to ``as_of``."""
     orders = current_headers(headers).filter(F.col("sw") == WORK_ORDER)
     joined = orders.join(first_invoice_dates(headers), "id", "left")
-    end = F.coalesce(F.col("fecha_cambio_status_final"), F.lit(as_of).cast("timestamp_ntz"))
+    end = F.coalesce(F.col("fecha_cambio_status_final"), ntz_literal(as_of))
     return joined.select(
         F.col("id").alias("id_orden"),
         F.coalesce(hours_between("fecha", "fecha_envio_ase"), F.lit(0).cast("bigint")).alias("h_cotizacion"),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postventa.functions import month_start, to_integer
+from postventa.functions import month_start, ntz_literal, to_integer
 from postventa.operators.versions import unique_by
 from postventa.session import output_location
 from postventa.sources import read_table
@@ -102,7 +102,7 @@ def workshop_roster(staff: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataF
     """Workshop staff at the closing of ``cutoff`` (exactly midnight), with
     conformed company, zone, brand and branch ids."""
     closing = dt.datetime.combine(cutoff, dt.time())
-    return roster_rows(staff.filter(F.col("fecha_cierre") == F.lit(closing)))
+    return roster_rows(staff.filter(F.col("fecha_cierre") == ntz_literal(closing)))
 
 
 def conform_branch_codes(staff: DataFrame) -> DataFrame:

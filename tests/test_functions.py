@@ -11,6 +11,8 @@ from postventa.functions import (
     fiscal_number,
     hours_between,
     money_text,
+    ntz_literal,
+    on_days,
     spanish_fold,
     spanish_text,
     text_after_dash,
@@ -79,3 +81,17 @@ def test_spanish_collation_equality(spark):
 def test_year_from_text(spark):
     rows = [("2019.5",), (" 2021 ",), ("0",), ("",), ("abc",), (None,), ("2019.49995",)]
     assert _one(spark, year_from_text("c"), "c string", rows) == [2020, 2021, 0, None, None, None, 2019]
+
+
+def test_literals_ignore_session_zone(spark):
+    rows = [(dt.datetime(2023, 6, 30, 23, 30),), (dt.datetime(2023, 7, 1, 0, 30),)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Guayaquil")
+        got = [r[0] for r in df.select(on_days("t", dt.date(2023, 6, 1), dt.date(2023, 6, 30))).collect()]
+        noon = df.select(ntz_literal(dt.datetime(2023, 6, 30, 12)).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [True, False]
+    assert noon == "2023-06-30 12:00:00"

@@ -3,22 +3,25 @@ between tables, and filters and column selection reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
 
 from postventa.plans import bodyshop, documents, ledger, lines, parties, sales, staff
 
-JOBS = [
-    bodyshop.bodyshop_orders_job, bodyshop.billing_party_job, bodyshop.order_amounts_job,
-    documents.repeat_visits_job, documents.top_document_per_order_job, documents.cycle_times_job,
-    documents.distinct_vehicles_approx_job, documents.stay_time_quantiles_job,
-    lines.pending_work_by_order_job, lines.warranty_lineage_job, lines.ordinary_billing_lines_job,
-    lines.parts_served_job, lines.unbilled_order_lines_job, lines.top_items_by_revenue_job,
-    ledger.ledger_month_trend_job, ledger.ledger_sales_reconciliation_job, sales.parts_matrix_pivot_job,
-    sales.aftersales_by_range_job, staff.staff_turnover_job, staff.roster_headcount_trend_job,
-    parties.vehicle_identity_job,
-]
+def _report_jobs():
+    """Every report job of the plan modules (jobs that write tables excluded)."""
+    found = []
+    for module in (bodyshop, documents, ledger, lines, parties, sales, staff):
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            if name.endswith("_job") and callable(fn) and "location" not in inspect.signature(fn).parameters:
+                found.append(fn)
+    return found
+
+
+JOBS = _report_jobs()
 
 
 def _plan(df, capsys) -> str:

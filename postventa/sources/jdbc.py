@@ -9,10 +9,8 @@ rows are then cast to the table's declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from postventa.sources.tables import SCHEMAS
+from postventa.sources.tables import typed_stage
 
 
 def read_feed_jdbc(
@@ -45,9 +43,4 @@ def read_feed_jdbc(
     )
     for key, value in options.items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    schema = StructType.fromDDL(SCHEMAS[table])
-    lowered = {c.lower(): c for c in raw.columns}
-    return raw.select(
-        *[F.col(lowered[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    return typed_stage(reader.load(), table)

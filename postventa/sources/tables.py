@@ -9,6 +9,8 @@ scan before any row is decoded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Money is decimal(16,4), quantities decimal(10,2), percentages decimal(5,2);
 # times are timestamps without a zone.
@@ -95,3 +97,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """Read several tables at once, as a name -> DataFrame mapping."""
     return {name: read_table(spark, root, name) for name in names}
+
+
+def typed_stage(df: DataFrame, name: str) -> DataFrame:
+    """Rows of ``df`` loaded into table ``name``'s declared schema: columns are
+    matched by name ignoring case, cast to the declared types (text that does
+    not fit gives null), and declared columns that ``df`` lacks are null."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    by_name = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        source = by_name.get(field.name.lower())
+        value = F.col(f"`{source}`").try_cast(field.dataType) if source else F.lit(None).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from postventa.functions import (
     to_integer,
     year_from_text,
 )
+from postventa.sources import typed_stage
 
 
 def _one(spark, expr, schema, rows):
@@ -95,3 +97,15 @@ def test_literals_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [True, False]
     assert noon == "2023-06-30 12:00:00"
+
+
+def test_typed_stage_matches_names_and_casts(spark):
+    # made-up feed rows as an extract might deliver them: upper-case names, text values
+    raw = spark.createDataFrame(
+        [("2023-06-01 10:00:00", "Zona 1", "12.5", "TALLER", "x")],
+        "FECHA string, ZONA string, NETO string, Canal string, extra string",
+    )
+    row = typed_stage(raw, "parts_feed").first()
+    assert row.fecha == dt.datetime(2023, 6, 1, 10) and row.zona == "Zona 1" and row.canal == "TALLER"
+    assert row.neto == Decimal("12.5000") and row.registrado is None and row.marca is None
+    assert "extra" not in typed_stage(raw, "parts_feed").columns

@@ -25,7 +25,7 @@ from postventa.operators.matrix import (
 from postventa.operators.versions import unique_by
 from postventa.session import output_location
 from postventa.sources import read_table
-from postventa.sources.sinks import read_written, write_partitions
+from postventa.sources.sinks import read_load, write_partitions
 
 # Zone labels the reports accept.
 ZONES = ("Zona 1", "Zona 2", "Zona 3")
@@ -344,7 +344,8 @@ def parts_monthly_snapshot_job(
     """Store the parts matrix of every month and zone, partitioned by month.
 
     With ``months`` only those months are recomputed and their partitions
-    replaced; other stored months stay as they are. Returns the stored table."""
+    replaced; other stored months stay as they are. Returns the rows this load
+    stored (the partitions it replaced)."""
     feed = read_table(spark, root, "parts_feed")
     if months:
         cond = None
@@ -354,8 +355,8 @@ def parts_monthly_snapshot_job(
             cond = part if cond is None else cond | part
         feed = feed.filter(cond)
     target = output_location(spark, "parts_monthly_snapshot", location)
-    write_partitions(parts_monthly_matrices(feed), target, ["periodo"])
-    stored = read_written(spark, target)
+    load = write_partitions(parts_monthly_matrices(feed), target, ["periodo"])
+    stored = read_load(spark, target, load)
     return stored.select("periodo", "zona", "grouping_id", *PARTS_ROWS, PARTS_COLUMN, "neto")
 
 

@@ -19,7 +19,7 @@ from postventa.functions import month_start, ntz_literal, to_integer
 from postventa.operators.versions import unique_by
 from postventa.session import output_location
 from postventa.sources import read_table
-from postventa.sources.sinks import read_written, write_partitions
+from postventa.sources.sinks import read_load, write_partitions
 
 DEFAULT_CUTOFF = dt.date(2023, 6, 30)
 
@@ -177,10 +177,10 @@ def staff_snapshot_load_job(
 ) -> DataFrame:
     """Store the snapshot without repeats, partitioned by closing month
     (``periodo``). With ``months``, only those months are loaded and only their
-    partitions replaced. Returns the stored table."""
+    partitions replaced. Returns the rows this load stored."""
     staff = read_table(spark, root, "staff_months").withColumn("periodo", month_start("fecha_cierre"))
     if months:
         staff = staff.filter(F.col("periodo").isin(*[m.replace(day=1) for m in months]))
     target = output_location(spark, "staff_months", location)
-    write_partitions(unique_by(staff, STAFF_KEY), target, ["periodo"])
-    return read_written(spark, target).select(*SNAPSHOT_COLUMNS)
+    load = write_partitions(unique_by(staff, STAFF_KEY), target, ["periodo"])
+    return read_load(spark, target, load).select(*SNAPSHOT_COLUMNS)

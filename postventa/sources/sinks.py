@@ -8,21 +8,39 @@ one month without touching the rest.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# Column naming the load that wrote each row; a partition rewritten by a later
+# load holds only that load's id.
+LOAD_COLUMN = "carga"
 
-def write_partitions(df: DataFrame, location: str, partition_by: Sequence[str]) -> None:
+
+def write_partitions(df: DataFrame, location: str, partition_by: Sequence[str]) -> str:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions
-    present in ``df``. Rows are not shuffled by period first: a period holding a
-    large share of the rows would otherwise land in a single task."""
+    present in ``df``, and return the id of this load (stored in column
+    ``carga``). Rows are not shuffled by period first: a period holding a large
+    share of the rows would otherwise land in a single task."""
+    load_id = uuid.uuid4().hex
     (
-        df.write.mode("overwrite")
+        df.withColumn(LOAD_COLUMN, F.lit(load_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(location)
     )
+    return load_id
+
+
+def read_load(spark: SparkSession, location: str, load_id: str) -> DataFrame:
+    """The rows one load wrote (the partitions it replaced), without the load
+    column. The filter is on a value constant within each file, so Parquet
+    statistics skip the files of other loads."""
+    stored = spark.read.parquet(location)
+    return stored.filter(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
 
 
 def write_table(df: DataFrame, location: str) -> None:

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 from postventa.plans import bodyshop, ledger, lines, loads, sales, staff
-from tests.compare import duck, rows_of_spark
+from postventa.plans.oracles import oracle_sql
+from tests.compare import assert_same, duck, rows_of_spark
 
 
 def _root(data_dir):
@@ -81,3 +82,11 @@ def test_line_quarantine(spark, data_dir, scratch):
     con = duck(root)
     total = con.execute("SELECT count(DISTINCT id) FROM doc_lines").fetchone()[0]
     assert clean.count() + orphans.count() == total
+
+
+def test_load_returns_only_its_own_partitions(spark, data_dir, scratch):
+    target = os.path.join(scratch, "staff_two")
+    staff.staff_snapshot_load_job(spark, os.path.join(data_dir, "odd"), target)
+    root = os.path.join(data_dir, "sf0.001")
+    second = staff.staff_snapshot_load_job(spark, root, target)
+    assert_same(second, duck(root), oracle_sql("staff_snapshot_load"))

@@ -101,7 +101,9 @@ def _valid_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("id_cot_bodega").alias("doc_bodega"),
         F.col("fecha").alias("doc_fecha"),
     )
-    return lines_of(lines, valid, "id_cot_cotizacion").join(valid, "id_cot_cotizacion")
+    # Join first, then drop repeats: one shuffle of the lines on the document
+    # id, and only the valid documents' lines reach the de-duplication.
+    return unique_lines(lines.join(valid, "id_cot_cotizacion"))
 
 
 # --- line-level reports -----------------------------------------------------

@@ -93,3 +93,27 @@ def test_not_in_list_with_and_without_null(spark):
     assert [(r.id, r.cantidad_signada) for r in got] == [(100, D("2"))]
     with_null = listed.unionByName(spark.createDataFrame([(None, None)], "id_factura bigint, id_orden bigint"))
     assert lines.ordinary_billing_lines(headers, doc_lines, with_null).count() == 0
+
+
+def test_invoice_price_deviation(spark):
+    common = dict(id_emp=1, id_cot_bodega=1, id_cot_cliente=1, id_cot_tipo=1, numero_cotizacion=1,
+                  tipo_descripcion="X", fecha=dt.datetime(2021, 1, 1), fecha_modificacion=dt.datetime(2021, 1, 1))
+    headers = table(spark, "doc_headers", [
+        {**common, "id": 1, "sw": 46}, {**common, "id": 2, "sw": 1}, {**common, "id": 3, "sw": 1, "anulada": 4},
+    ])
+    base = dict(id_cot_item=1, renglon=1, porcentaje_iva=D("12"), cantidad=D("1"), fecha_tran=dt.datetime(2021, 1, 1))
+
+    def ln(id_, doc, price, qty, comp=None):
+        return {**base, "id": id_, "id_cot_cotizacion": doc, "precio_cotizado": D(price), "cantidad_und": D(qty),
+                "id_componenteprincipalest": comp}
+
+    doc_lines = table(spark, "doc_lines", [
+        ln(10, 1, "100", "2"), ln(11, 1, "50", "3"), ln(12, 1, "20", "1"),
+        ln(20, 2, "90", "2", 10),   # price differs
+        ln(21, 2, "50", "4", 11),   # quantity above the order's
+        ln(22, 2, "20", "1", 12),   # as ordered
+        ln(23, 2, "20", "1", 99),   # names no line
+        ln(30, 3, "1", "9", 10),    # voided invoice
+    ])
+    got = sorted((r.id, r.id_linea_orden) for r in lines.invoice_price_deviation(headers, doc_lines).collect())
+    assert got == [(20, 10), (21, 11)]

@@ -13,12 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postventa.session import shared_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from postventa.session import checkpointed
 
 
 def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -44,7 +39,7 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(ends, F.lit(0)).otherwise(F.lit(1)).alias("hops"),
         ends.alias("done"),
     )
-    state = _cut(state)
+    state = checkpointed(state)
     resolved = state.filter("done").count()
     for _ in range(max_rounds):
         pending = state.filter(~F.col("done"))
@@ -57,7 +52,7 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         stepped = pending.join(hop, "target").select(
             "id", F.col("t2").alias("target"), (F.col("hops") + F.col("h2")).alias("hops"), F.col("d2").alias("done")
         )
-        state = _cut(state.filter("done").unionByName(stepped))
+        state = checkpointed(state.filter("done").unionByName(stepped))
         now = state.filter("done").count()
         if now == resolved:
             break
@@ -71,32 +66,33 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def connected_components(members: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """Connected components of nodes that share a key.
 
     ``members`` holds ``(id, key)`` rows: nodes with an equal key are linked.
-    Instead of forming the pairs of a key's nodes (quadratic in a popular key),
-    every round each key takes the smallest label among its nodes and each node
-    the smallest label among its keys, both as partial aggregations. A node's
-    label then jumps to its label's label. Labels start as the node ids and end
-    as the smallest id of each component. Returns ``id`` and ``label`` for every
-    node in ``members``.
+    Returns ``id`` and ``label``, the smallest id of its component, for every
+    node in ``members``; a null id is no node and a null key links nothing.
+
+    The pairs of a key's nodes are never formed. Each round every cluster takes
+    the smallest label seen by any of its members, jumps to that label's own
+    choice, and the clusters that meet are merged into one node; keys whose nodes
+    all lie in one cluster then drop out. A chain of n nodes needs about log2(n)
+    rounds, and the loop ends when no key spans two clusters.
     """
-    edges = _cut(members.select("id", "key").filter(F.col("key").isNotNull()).distinct())
-    labels = _cut(members.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        step = labels.join(via_keys, "id", "left").select(
-            "id", "label", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("nl")
-        )
-        parent = labels.select(F.col("id").alias("nl"), F.col("label").alias("pl"))
-        jumped = step.join(parent, "nl", "left").select(
-            "id", "label", F.least(F.col("nl"), F.coalesce(F.col("pl"), F.col("nl"))).alias("new")
-        )
-        jumped = _cut(jumped)
-        changed = jumped.filter(F.col("new") != F.col("label")).count()
-        labels = jumped.select("id", F.col("new").alias("label"))
-        if changed == 0:
+    nodes = members.filter(F.col("id").isNotNull())
+    labels = checkpointed(nodes.select("id").distinct().withColumn("label", F.col("id")))
+    links = nodes.filter(F.col("key").isNotNull()).select(F.col("id").alias("node"), "key").distinct()
+    while True:
+        links = checkpointed(links)
+        span = links.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        live = checkpointed(links.join(span.filter(F.col("low") < F.col("high")), "key").select("node", "key", "low"))
+        if live.isEmpty():
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
+        seen = live.groupBy("node").agg(F.min("low").alias("up"))
+        step = seen.select(F.col("node").alias("up"), F.col("up").alias("top"))
+        merged = checkpointed(seen.join(step, "up").select("node", "top"))
+        links = live.join(merged, "node").select(F.col("top").alias("node"), "key").distinct()
+        moved = merged.select(F.col("node").alias("label"), "top")
+        labels = checkpointed(
+            labels.join(moved, "label", "left").select("id", F.coalesce("top", "label").alias("label"))
+        )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,6 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, so that later steps
+    neither repeat it nor depend on the executors that made it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_location(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Where a job writes table ``name``: ``location`` if given, else a folder of
     that name under the shared folder."""

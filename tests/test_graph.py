@@ -62,3 +62,12 @@ def test_connected_components_smallest_id(spark):
         comps.setdefault(find(i), []).append(i)
     want = {i: min(c) for c in comps.values() for i in c}
     assert got == want
+
+
+def test_connected_components_of_a_long_falling_chain(spark):
+    # Each node shares a key with the next smaller one only.
+    n = 250
+    members = [(i, i) for i in range(1, n + 1)] + [(i, i - 1) for i in range(2, n + 1)]
+    df = spark.createDataFrame(members + [(None, 3), (900, None)], "id bigint, key bigint")
+    got = {r["id"]: r["label"] for r in connected_components(df).collect()}
+    assert got == {i: 1 for i in range(1, n + 1)} | {900: 900}

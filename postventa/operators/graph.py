@@ -10,6 +10,8 @@ most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,26 +75,31 @@ def connected_components(members: DataFrame) -> DataFrame:
     Returns ``id`` and ``label``, the smallest id of its component, for every
     node in ``members``; a null id is no node and a null key links nothing.
 
-    The pairs of a key's nodes are never formed. Each round every cluster takes
-    the smallest label seen by any of its members, jumps to that label's own
-    choice, and the clusters that meet are merged into one node; keys whose nodes
-    all lie in one cluster then drop out. A chain of n nodes needs about log2(n)
-    rounds, and the loop ends when no key spans two clusters.
+    The pairs of a key's nodes are never formed. Each round puts the clusters in a
+    new random order; every cluster joins the first one that any of its keys reaches,
+    or the one which that joins. Clusters that meet become one node, and keys whose
+    nodes all lie in one cluster drop out. Whatever the shape of the graph, a round
+    removes a good part of the clusters that still have neighbours, so n linked nodes
+    take about log n rounds. The loop ends when no key spans two clusters.
     """
     nodes = members.filter(F.col("id").isNotNull())
-    labels = checkpointed(nodes.select("id").distinct().withColumn("label", F.col("id")))
+    clusters = checkpointed(nodes.select("id").distinct().withColumn("cluster", F.col("id")))
     links = nodes.filter(F.col("key").isNotNull()).select(F.col("id").alias("node"), "key").distinct()
-    while True:
+    for number in count():
         links = checkpointed(links)
-        span = links.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-        live = checkpointed(links.join(span.filter(F.col("low") < F.col("high")), "key").select("node", "key", "low"))
+        order = F.struct(F.xxhash64(F.lit(number), "node").alias("draw"), "node")
+        span = links.groupBy("key").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+        spanning = span.filter(F.col("first") < F.col("last")).select("key", "first")
+        live = checkpointed(links.join(spanning, "key"))
         if live.isEmpty():
-            return labels
-        seen = live.groupBy("node").agg(F.min("low").alias("up"))
+            break
+        seen = live.groupBy("node").agg(F.min("first")["node"].alias("up"))
         step = seen.select(F.col("node").alias("up"), F.col("up").alias("top"))
         merged = checkpointed(seen.join(step, "up").select("node", "top"))
         links = live.join(merged, "node").select(F.col("top").alias("node"), "key").distinct()
-        moved = merged.select(F.col("node").alias("label"), "top")
-        labels = checkpointed(
-            labels.join(moved, "label", "left").select("id", F.coalesce("top", "label").alias("label"))
+        moved = merged.select(F.col("node").alias("cluster"), "top")
+        clusters = checkpointed(
+            clusters.join(moved, "cluster", "left").select("id", F.coalesce("top", "cluster").alias("cluster"))
         )
+    smallest = clusters.groupBy("cluster").agg(F.min("id").alias("label"))
+    return clusters.join(smallest, "cluster").select("id", "label")

@@ -1,6 +1,6 @@
 """Removing lines that repeat an earlier line, exactly or but for one word.
 
-Lines are compared by their words in lower case. A line goes if an earlier one
+Words are what stands between single spaces. A line goes if an earlier one
 (smaller document id, then position) has the same words, or lies within one edit:
 a word replaced, added or left out. Only DataFrame functions are used.
 
@@ -37,29 +37,28 @@ def row_hash(documents: DataFrame) -> Column:
     return F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns))
 
 
-def words_of(line: Column) -> Column:
-    return F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\v")), r"\s+")
-
-
 def document_lines(documents: DataFrame) -> DataFrame:
     """One row per line of at least ``LEAST_WORDS`` words: ``row`` (hash of the
     document's row), ``line_no`` from 0, ``place`` (a number that orders lines by
-    document and position), ``words``, ``n`` and ``line_id`` (hash of the words)."""
-    split = documents.select(row_hash(documents).alias("row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    document and position), ``line``, ``n`` (words) and ``line_id`` (hash)."""
     number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(NO_ID))
-    place = (number * F.lit(LINES_PER_DOCUMENT).cast("decimal(11,0)") + F.col("line_no")).cast("decimal(32,0)")
-    worded = split.select("row", "line_no", place.alias("place"), words_of(F.col("line")).alias("words"))
-    sized = worded.withColumn("n", F.size("words")).filter(F.col("n") >= LEAST_WORDS)
-    return sized.withColumn("line_id", F.xxhash64("words"))
+    first = (number * F.lit(LINES_PER_DOCUMENT).cast("decimal(11,0)")).cast("decimal(32,0)")
+    split = documents.select(
+        row_hash(documents).alias("row"), first.alias("first"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    )
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    sized = split.withColumn("n", spaces + 1).filter(F.col("n") >= LEAST_WORDS)
+    place = (F.col("first") + F.col("line_no")).cast("decimal(32,0)")
+    return sized.select("row", "line_no", place.alias("place"), "line", "n", F.xxhash64("line").alias("line_id"))
 
 
-def halves(words: Column, n: Column) -> Column:
+def halves(line: Column, n: Column) -> Column:
     """Keys of the part before and the part after the middle. Where two lines are
     one edit apart, the longer of m words, they share the first (m - 1) / 2 words or
     the last m - 1 - (m - 1) / 2."""
     before, after = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
-    keys = [F.xxhash64(F.lit(0), F.slice(words, 1, size)) for size in (before, after)]
-    keys += [F.xxhash64(F.lit(1), F.slice(words, n - size + 1, size)) for size in (n - 1 - before, n - after)]
+    keys = [F.xxhash64(F.lit(0), F.call_function("substring_index", line, F.lit(" "), size)) for size in (before, after)]
+    keys += [F.xxhash64(F.lit(1), F.call_function("substring_index", line, F.lit(" "), -size)) for size in (n - 1 - before, n - after)]
     return F.array_distinct(F.array(*keys))
 
 
@@ -108,11 +107,12 @@ def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences that lie one edit from an earlier line: ``row``, ``line_no``,
     ``place`` and ``original``, the place of the earliest such line."""
     long_lines = lines.filter(F.col("n") >= LEAST_WORDS_FOR_EDITS)
-    parts = long_lines.select("line_id", F.explode(halves(F.col("words"), F.col("n"))).alias("half"))
+    parts = long_lines.select("line_id", F.explode(halves(F.col("line"), F.col("n"))).alias("half"))
     shared = parts.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     similar = parts.join(shared, "half", "left_semi").select("line_id").distinct()
     places = firsts.join(similar, "line_id", "left_semi").select("line_id", F.col("original").alias("place"))
-    candidates = checkpointed(long_lines.join(places, ["place", "line_id"]).select("row", "line_no", "place", "n", "words"))
+    stored = checkpointed(long_lines.join(places, ["place", "line_id"]).select("row", "line_no", "place", "n", "line"))
+    candidates = stored.withColumn("words", F.split("line", " ")).drop("line")
 
     keys = neighbourhood(candidates.dropDuplicates(["place"]))
     earliest = keys.groupBy("key").agg(

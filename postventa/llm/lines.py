@@ -103,15 +103,14 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def near_copies(lines: DataFrame, keyed: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences that lie one edit from an earlier line: ``row``, ``line_no``,
     ``place`` and ``original``, the place of the earliest such line."""
-    long_lines = lines.filter(F.col("n") >= LEAST_WORDS_FOR_EDITS)
-    parts = long_lines.select("line_id", F.explode(halves(F.col("line"), F.col("n"))).alias("half"))
+    parts = keyed.select("line_id", F.explode("halves").alias("half"))
     shared = parts.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     similar = parts.join(shared, "half", "left_semi").select("line_id").distinct()
     places = firsts.join(similar, "line_id", "left_semi").select("line_id", F.col("original").alias("place"))
-    stored = checkpointed(long_lines.join(places, ["place", "line_id"]).select("row", "line_no", "place", "n", "line"))
+    stored = checkpointed(lines.join(places, ["place", "line_id"]).select("row", "line_no", "place", "n", "line"))
     candidates = stored.withColumn("words", F.split("line", " ")).drop("line")
 
     keys = neighbourhood(candidates.dropDuplicates(["place"]))
@@ -141,11 +140,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place in both isn't a repeat. A line may repeat one that is itself removed.
     """
     lines = document_lines(documents)
-    firsts = checkpointed(lines.groupBy("line_id").agg(F.min("place").alias("original")))
-    exact = lines.select("row", "line_no", "place", "line_id").join(firsts, "line_id").filter(F.col("place") > F.col("original"))
+    compared = F.when(F.col("n") >= LEAST_WORDS_FOR_EDITS, halves(F.col("line"), F.col("n")))
+    keyed = checkpointed(lines.select("row", "line_no", "place", "line_id", compared.alias("halves")))
+    firsts = checkpointed(keyed.groupBy("line_id").agg(F.min("place").alias("original")))
+    exact = keyed.drop("halves").join(firsts, "line_id").filter(F.col("place") > F.col("original"))
     columns = ["row", "line_no", "place", "original"]
     found = exact.select(*columns, F.lit(True).alias("exact")).unionByName(
-        near_copies(lines, firsts).select(*columns, F.lit(False).alias("exact"))
+        near_copies(lines, keyed, firsts).select(*columns, F.lit(False).alias("exact"))
     )
 
     def document(place: str) -> Column:

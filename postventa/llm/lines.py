@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postventa.llm.texts import read
@@ -63,34 +63,46 @@ def halves(line: Column, n: Column) -> Column:
 
 
 def neighbourhood(lines: DataFrame) -> DataFrame:
-    """``key``, ``place`` and ``whole`` for each line and each line less one word.
+    """``key``, ``rank`` and ``whole`` for each line and each line less one word.
 
-    A key is a combination of hashes of words with their positions, so leaving a
-    word out takes one operation however long the line is. ``whole`` is null for
-    lines that may differ in the word at the same position, true for a line as it is
-    and false for one without a word.
+    ``whole`` is null for lines that may differ in the word at the same position,
+    true for a line as it is and false for one without a word. The first kind adds up
+    hashes of words with their positions, the others hashes of neighbouring words, so
+    that leaving a word out takes a few operations however long the line is.
     """
-    words = lines.select("place", "n", F.posexplode("words").alias("at", "word"))
-    own, moved = F.xxhash64("word", "at"), F.xxhash64("word", F.col("at") - 1)
-    line = Window.partitionBy("place")
-    up_to = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = words.select("place", "n", "at", own.alias("own"), moved.alias("moved")).select(
-        "*",
-        F.bit_xor("own").over(line).alias("all_own"),
-        F.bit_xor("moved").over(line).alias("all_moved"),
-        F.bit_xor("own").over(up_to).alias("own_so_far"),
-        F.bit_xor("moved").over(up_to).alias("moved_so_far"),
+    mask = F.lit((1 << 60) - 1)
+
+    def total(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda done, h: (done + h).bitwiseAND(mask))
+
+    def hashed(first: Column, second: Column) -> Column:
+        return F.xxhash64(first, second).bitwiseAND(mask)
+
+    n, edge = F.col("n"), F.array(F.lit(""))
+    placed = lines.select(
+        "rank",
+        "n",
+        F.transform("words", hashed).alias("own"),
+        F.concat(edge, "words", edge).alias("padded"),
+    ).select(
+        "rank",
+        "n",
+        "own",
+        F.zip_with(F.slice("padded", 1, n + 1), F.slice("padded", 2, n + 1), hashed).alias("pairs"),
+        F.zip_with(F.slice("padded", 1, n), F.slice("padded", 3, n), hashed).alias("bridges"),
     )
-    replaced = F.xxhash64("n", "at", F.col("all_own").bitwiseXOR(F.col("own")))
-    shorter = F.col("own_so_far").bitwiseXOR(F.col("own")).bitwiseXOR(F.col("all_moved")).bitwiseXOR(F.col("moved_so_far"))
-    without = F.xxhash64(F.col("n") - 1, shorter)
-    as_is = F.when(F.col("at") == 0, F.struct(F.xxhash64("n", "all_own").alias("key"), F.lit(True).alias("whole")))
-    keys = F.array(
-        F.struct(replaced.alias("key"), F.lit(None).cast("boolean").alias("whole")),
-        F.struct(without.alias("key"), F.lit(False).alias("whole")),
-        as_is,
-    )
-    return hashed.select("place", F.explode(F.array_compact(keys)).alias("k")).select("k.key", "place", "k.whole")
+    summed = placed.select("*", total(F.col("own")).alias("all_own"), total(F.col("pairs")).alias("all_pairs"))
+
+    def without(bridge: Column, at: Column) -> Column:
+        pairs = F.get("pairs", at) + F.get("pairs", at + 1)
+        return F.xxhash64(n - 1, (F.col("all_pairs") - pairs + bridge).bitwiseAND(mask))
+
+    replaced = F.transform("own", lambda h, at: F.xxhash64(n, at, (F.col("all_own") - h).bitwiseAND(mask)))
+    kinds = [(replaced, None), (F.transform("bridges", without), False), (F.array(F.xxhash64(n, "all_pairs")), True)]
+    parts = [
+        summed.select(F.explode(keys).alias("key"), "rank", F.lit(whole).cast("boolean").alias("whole")) for keys, whole in kinds
+    ]
+    return parts[0].union(parts[1]).union(parts[2])
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -111,24 +123,29 @@ def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     shared = parts.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     similar = parts.join(shared, "half", "left_semi").select("line_id").distinct()
     places = firsts.join(similar, "line_id", "left_semi").select("line_id", F.col("original").alias("place"))
-    stored = checkpointed(long_lines.join(places, ["place", "line_id"]).select("row", "line_no", "place", "n", "line"))
-    candidates = stored.withColumn("words", F.split("line", " ")).drop("line")
+    found = long_lines.join(places, ["place", "line_id"]).select("row", "line_no", "place", "n", "line")
+    # Ids given out after a sort follow its order, and are shorter than places.
+    sorted_lines = found.dropDuplicates(["place"]).orderBy("place").withColumn("rank", F.monotonically_increasing_id())
+    candidates = checkpointed(sorted_lines).withColumn("words", F.split("line", " ")).drop("line")
 
-    keys = neighbourhood(candidates.dropDuplicates(["place"]))
+    keys = neighbourhood(candidates)
     earliest = keys.groupBy("key").agg(
-        F.min(F.when(~F.coalesce("whole", F.lit(False)), F.col("place"))).alias("less"),
-        F.min(F.when(F.coalesce("whole", F.lit(True)), F.col("place"))).alias("same"),
+        F.min(F.when(~F.coalesce("whole", F.lit(False)), F.col("rank"))).alias("less"),
+        F.min(F.when(F.coalesce("whole", F.lit(True)), F.col("rank"))).alias("same"),
         F.count(F.lit(1)).alias("members"),
     )
     other = F.when(F.col("whole"), F.col("less")).otherwise(F.col("same"))
     pairs = (
         keys.join(earliest.filter(F.col("members") > 1), "key")
-        .select("place", other.alias("original"))
-        .filter(F.col("original") < F.col("place"))
+        .select("rank", other.alias("earlier"))
+        .filter(F.col("earlier") < F.col("rank"))
         .distinct()
     )
-    texts = candidates.select(F.col("place").alias("original"), F.col("words").alias("original_words")).dropDuplicates(["original"])
-    verified = candidates.join(pairs, "place").join(texts, "original").filter(within_one_edit(F.col("words"), F.col("original_words")))
+    originals = candidates.select(
+        F.col("rank").alias("earlier"), F.col("place").alias("original"), F.col("words").alias("original_words")
+    )
+    compared = candidates.join(pairs, "rank").join(originals, "earlier")
+    verified = compared.filter(within_one_edit(F.col("words"), F.col("original_words")))
     return verified.groupBy("row", "line_no", "place").agg(F.min("original").alias("original"))
 
 

@@ -111,7 +111,7 @@ def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:
     """``id`` and ``label`` of each distinct fingerprint in ``bits`` that links to another."""
     lists = index_entries(fingerprints).groupBy("free", "shared").agg(F.collect_list("bits").alias("members"))
     shared = lists.filter(F.size("members") > 1).select("free", "members")
-    return connected_components(shared.mapInArrow(links, "id long, key long"))
+    return connected_components(checkpointed(shared.mapInArrow(links, "id long, key long")))
 
 
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:

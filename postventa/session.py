@@ -9,6 +9,7 @@ without that setting (tests, a laptop run) gets a fresh folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table of its own in the shared folder and read back.
+
+    Like ``checkpointed``, but compressed and with sizes the optimizer can use."""
+    folder = f"{shared_dir(df.sparkSession)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def output_location(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Where a job writes table ``name``: ``location`` if given, else a folder of
     that name under the shared folder."""

@@ -10,9 +10,9 @@ and a line with a word more shares one with the whole shorter line. Every key th
 only needs its earliest line, so a popular key never forms pairs, and candidates
 are verified word by word.
 
-Leaving out every word of every line would multiply the corpus. One edit leaves
-the first or the last half of a line as it was, so the halves are compared first,
-and only lines that share a half with a different line emit the full neighbourhood.
+Leaving out every word of every line would multiply the corpus. One edit leaves the
+first or the last words of a line as they were, so these are compared first, and
+only lines that share them with a different line emit the full neighbourhood.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postventa.llm.texts import read
-from postventa.session import checkpointed
+from postventa.session import stored
 
 # Shorter lines are layout, list items or common phrases and always stay.
 LEAST_WORDS = 5
 # From this length on one word is at most a tenth of the line.
 LEAST_WORDS_FOR_EDITS = 10
-LINES_PER_DOCUMENT = 10**10
+LINES_PER_DOCUMENT = Decimal(10**10)
 NO_ID = Decimal(10**19)
 
 
@@ -39,26 +39,30 @@ def row_hash(documents: DataFrame) -> Column:
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """One row per line of at least ``LEAST_WORDS`` words: ``row`` (hash of the
-    document's row), ``line_no`` from 0, ``place`` (a number that orders lines by
-    document and position), ``line``, ``n`` (words) and ``line_id`` (hash)."""
+    document's row), ``place`` (a number that orders lines by document and position),
+    ``line`` and ``n`` (words)."""
     number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(NO_ID))
-    first = (number * F.lit(LINES_PER_DOCUMENT).cast("decimal(11,0)")).cast("decimal(32,0)")
+    first = (number * LINES_PER_DOCUMENT).cast("decimal(32,0)")
     split = documents.select(
-        row_hash(documents).alias("row"), first.alias("first"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        row_hash(documents).alias("row"), first.alias("first"), F.posexplode(F.split("text", "\n")).alias("at", "line")
     )
-    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    sized = split.withColumn("n", spaces + 1).filter(F.col("n") >= LEAST_WORDS)
-    place = (F.col("first") + F.col("line_no")).cast("decimal(32,0)")
-    return sized.select("row", "line_no", place.alias("place"), "line", "n", F.xxhash64("line").alias("line_id"))
-
-
-def halves(line: Column, n: Column) -> Column:
-    """Keys of the part before and the part after the middle. Where two lines are
-    one edit apart, the longer of m words, they share the first (m - 1) / 2 words or
-    the last m - 1 - (m - 1) / 2."""
-    before, after = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
-    keys = [F.xxhash64(F.lit(0), F.call_function("substring_index", line, F.lit(" "), size)) for size in (before, after)]
-    keys += [F.xxhash64(F.lit(1), F.call_function("substring_index", line, F.lit(" "), -size)) for size in (n - 1 - before, n - after)]
+    place = (F.col("first") + F.col("at")).cast("decimal(32,0)")
+    return split.select("row", place.alias("place"), "line", word_count(F.col("line")).alias("n")).filter(F.col("n") >= LEAST_WORDS)
+
+
+def word_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+
+
+def line_ends(line: Column, n: Column) -> Column:
+    """Keys of a line's first and last words.
+
+    One edit between lines, the longer of m words, leaves the first or the last
+    (m - 1) / 2 words as they are, and so any smaller number of them. Taking the next
+    lower power of two gives nearly all lines one size, whether the other line is
+    longer or not."""
+    sizes = [F.pow(F.lit(2), F.floor(F.log2((m - 1) / 2))).cast("int") for m in (n, n + 1)]
+    keys = [F.xxhash64(F.lit(side), F.call_function("substring_index", line, F.lit(" "), side * size)) for side in (1, -1) for size in sizes]
     return F.array_distinct(F.array(*keys))
 
 
@@ -116,17 +120,18 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 
 def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """First occurrences that lie one edit from an earlier line: ``row``, ``line_no``,
-    ``place`` and ``original``, the place of the earliest such line."""
+    """First occurrences that lie one edit from an earlier line: ``row``, ``place`` and
+    ``original``, the place of the earliest such line."""
     long_lines = lines.filter(F.col("n") >= LEAST_WORDS_FOR_EDITS)
-    parts = long_lines.select("line_id", F.explode(halves(F.col("line"), F.col("n"))).alias("half"))
-    shared = parts.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
-    similar = parts.join(shared, "half", "left_semi").select("line_id").distinct()
+    ends = long_lines.select(F.xxhash64("line").alias("line_id"), F.explode(line_ends(F.col("line"), F.col("n"))).alias("end"))
+    shared = ends.groupBy("end").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
+    similar = ends.join(shared, "end", "left_semi").select("line_id").distinct()
     places = firsts.join(similar, "line_id", "left_semi").select("line_id", F.col("original").alias("place"))
-    found = long_lines.join(places, ["place", "line_id"]).select("row", "line_no", "place", "n", "line")
+    found = long_lines.select("row", "place", "line").join(places, "place").filter(F.xxhash64("line") == F.col("line_id"))
     # Ids given out after a sort follow its order, and are shorter than places.
-    sorted_lines = found.dropDuplicates(["place"]).orderBy("place").withColumn("rank", F.monotonically_increasing_id())
-    candidates = checkpointed(sorted_lines).withColumn("words", F.split("line", " ")).drop("line")
+    in_order = found.select("row", "place", "line").dropDuplicates(["place"]).orderBy("place")
+    candidates = stored(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    candidates = candidates.withColumn("words", F.split("line", " ")).drop("line").withColumn("n", F.size("words"))
 
     keys = neighbourhood(candidates)
     earliest = keys.groupBy("key").agg(
@@ -146,7 +151,7 @@ def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     compared = candidates.join(pairs, "rank").join(originals, "earlier")
     verified = compared.filter(within_one_edit(F.col("words"), F.col("original_words")))
-    return verified.groupBy("row", "line_no", "place").agg(F.min("original").alias("original"))
+    return verified.groupBy("row", "place").agg(F.min("original").alias("original"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -158,23 +163,27 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place in both isn't a repeat. A line may repeat one that is itself removed.
     """
     lines = document_lines(documents)
-    firsts = checkpointed(lines.groupBy("line_id").agg(F.min("place").alias("original")))
-    exact = lines.select("row", "line_no", "place", "line_id").join(firsts, "line_id").filter(F.col("place") > F.col("original"))
-    columns = ["row", "line_no", "place", "original"]
+    placed = lines.select("row", "place", F.xxhash64("line").alias("line_id"))
+    firsts = stored(placed.groupBy("line_id").agg(F.min("place").alias("original")))
+    exact = placed.join(firsts, "line_id").filter(F.col("place") > F.col("original"))
+    columns = ["row", "place", "original"]
     found = exact.select(*columns, F.lit(True).alias("exact")).unionByName(
         near_copies(lines, firsts).select(*columns, F.lit(False).alias("exact"))
     )
 
     def document(place: str) -> Column:
-        number = F.floor(F.col(place) / F.lit(LINES_PER_DOCUMENT).cast("decimal(11,0)"))
+        number = F.floor(F.col(place) / LINES_PER_DOCUMENT)
         return F.when(number != F.lit(NO_ID), number).cast("long")
 
+    def position(place: str) -> Column:
+        return F.pmod(F.col(place), LINES_PER_DOCUMENT).cast("long")
+
     return found.select(
         "row",
         document("place").alias("doc_id"),
-        F.col("line_no").cast("long").alias("line_no"),
+        position("place").alias("line_no"),
         document("original").alias("original_doc_id"),
-        F.pmod("original", F.lit(LINES_PER_DOCUMENT).cast("decimal(32,0)")).cast("long").alias("original_line_no"),
+        position("original").alias("original_line_no"),
         "exact",
     )
 

@@ -313,8 +313,8 @@ def repeat_visits(headers: DataFrame, within_days: int = 30) -> DataFrame:
         "veh", "fecha", F.coalesce("prev_in_day", "prev_day_last").alias("p")
     )
     joined = orders.join(prev, ["veh", "fecha"])
-    gap = F.timestamp_diff("SECOND", F.col("p.entrega"), F.col("fecha"))
-    keep = F.col("p.entrega").isNotNull() & (gap >= 0) & (gap <= within_days * 86400)
+    delivered = F.col("p.entrega")
+    keep = (delivered <= F.col("fecha")) & (F.col("fecha") <= delivered + F.make_interval(days=F.lit(within_days)))
     return joined.filter(keep).select(
         F.col("id").alias("id_orden"),
         F.col("veh").alias("id_vehiculo"),

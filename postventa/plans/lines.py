@@ -247,7 +247,8 @@ def parts_served(headers: DataFrame, lines: DataFrame, parties: DataFrame, days:
         F.col("id").alias("id_cot_cotizacion"), F.col("id_cot_cotizacion_sig").alias("id_orden")
     )
     itself = anchors.select(F.col("id_orden").alias("id_cot_cotizacion"), "id_orden")
-    docs = itself.unionByName(linked.join(anchors.select("id_orden"), "id_orden", "left_semi"))
+    # An order linked to itself is one document.
+    docs = itself.unionByName(linked.join(anchors.select("id_orden"), "id_orden", "left_semi")).distinct()
     parts = lines_of(lines.filter(F.col("tipo_operacion") == SPARE_PARTS), docs, "id_cot_cotizacion").select(
         "id_cot_cotizacion", "cantidad", "fecha_tran"
     )

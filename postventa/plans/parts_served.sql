@@ -5,7 +5,7 @@ WITH h AS (SELECT * FROM doc_headers QUALIFY row_number() OVER (PARTITION BY id
   WHERE h.sw = 46
 ), d AS (
   SELECT id AS o, id AS d FROM o
-  UNION ALL
+  UNION
   SELECT o.id, h.id FROM o JOIN h ON h.id_cot_cotizacion_sig = o.id
 )
 SELECT o.id AS id_orden,

@@ -9,4 +9,4 @@ SELECT p.id AS id_orden, p.id_cot_item_lote AS id_vehiculo, p.prev AS id_orden_p
        CAST(date_diff('day', CAST(q.fecha_cambio_status_final AS DATE), CAST(p.fecha AS DATE)) AS INTEGER) AS dias
 FROM p JOIN o q ON q.id = p.prev
 WHERE q.fecha_cambio_status_final IS NOT NULL AND q.fecha_cambio_status_final <= p.fecha
-  AND date_diff('second', q.fecha_cambio_status_final, p.fecha) <= 2592000
+  AND p.fecha <= q.fecha_cambio_status_final + INTERVAL 30 DAY

@@ -355,8 +355,9 @@ def parts_monthly_snapshot_job(
             cond = part if cond is None else cond | part
         feed = feed.filter(cond)
     target = output_location(spark, "parts_monthly_snapshot", location)
-    load = write_partitions(parts_monthly_matrices(feed), target, ["periodo"])
-    stored = read_load(spark, target, load)
+    matrices = parts_monthly_matrices(feed)
+    load = write_partitions(matrices, target, ["periodo"])
+    stored = read_load(spark, target, load, matrices.schema)
     return stored.select("periodo", "zona", "grouping_id", *PARTS_ROWS, PARTS_COLUMN, "neto")
 
 

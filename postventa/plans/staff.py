@@ -182,5 +182,6 @@ def staff_snapshot_load_job(
     if months:
         staff = staff.filter(F.col("periodo").isin(*[m.replace(day=1) for m in months]))
     target = output_location(spark, "staff_months", location)
-    load = write_partitions(unique_by(staff, STAFF_KEY), target, ["periodo"])
-    return read_load(spark, target, load).select(*SNAPSHOT_COLUMNS)
+    rows = unique_by(staff, STAFF_KEY)
+    load = write_partitions(rows, target, ["periodo"])
+    return read_load(spark, target, load, rows.schema).select(*SNAPSHOT_COLUMNS)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Column naming the load that wrote each row; a partition rewritten by a later
 # load holds only that load's id.
@@ -35,11 +36,11 @@ def write_partitions(df: DataFrame, location: str, partition_by: Sequence[str])
     return load_id
 
 
-def read_load(spark: SparkSession, location: str, load_id: str) -> DataFrame:
+def read_load(spark: SparkSession, location: str, load_id: str, schema: StructType) -> DataFrame:
     """The rows one load wrote (the partitions it replaced), without the load
-    column. The filter is on a value constant within each file, so Parquet
+    column. ``schema`` is that of the rows written, so a load without rows gives none. The filter is on a value constant within each file, so Parquet
     statistics skip the files of other loads."""
-    stored = spark.read.parquet(location)
+    stored = spark.read.schema(StructType(schema.fields).add(LOAD_COLUMN, "string")).parquet(location)
     return stored.filter(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
 
 

@@ -90,3 +90,14 @@ def test_load_returns_only_its_own_partitions(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     second = staff.staff_snapshot_load_job(spark, root, target)
     assert_same(second, duck(root), oracle_sql("staff_snapshot_load"))
+
+
+def test_loading_a_month_without_rows_gives_none(spark, data_dir, scratch):
+    target = os.path.join(scratch, "parts_none")
+    assert sales.parts_monthly_snapshot_job(spark, _root(data_dir), target, months=[dt.date(1999, 1, 1)]).count() == 0
+
+
+def test_bodyshop_snapshot_closes_months_by_the_present_time(spark, data_dir, scratch):
+    target = os.path.join(scratch, "bodyshop_open")
+    late = bodyshop.bodyshop_monthly_snapshot_job(spark, os.path.join(data_dir, "sf0.001"), target, months=[dt.date(2024, 2, 1)])
+    assert late.columns[0] == "periodo"

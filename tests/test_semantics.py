@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from postventa.plans import ledger, lines, parties, sales, staff
+from postventa.plans import documents, ledger, lines, parties, sales, staff
 from tests.tables import table
 
 D = Decimal
@@ -117,3 +117,31 @@ def test_invoice_price_deviation(spark):
     ])
     got = sorted((r.id, r.id_linea_orden) for r in lines.invoice_price_deviation(headers, doc_lines).collect())
     assert got == [(20, 10), (21, 11)]
+
+
+def test_parts_of_an_order_linked_to_itself_count_once(spark):
+    day = dt.datetime(2022, 3, 1)
+    headers = table(spark, "doc_headers", [
+        dict(id=1, sw=46, fecha=day, fecha_modificacion=day, id_cot_cotizacion_sig=1),
+        dict(id=2, sw=2, fecha=day, fecha_modificacion=day, id_cot_cotizacion_sig=1),
+        dict(id=3, sw=46, fecha=day, fecha_modificacion=day),
+    ])
+
+    def part(line, document, quantity, days):
+        return dict(id=line, id_cot_cotizacion=document, tipo_operacion="REPUESTOS", cantidad=D(quantity),
+                    fecha_tran=day + dt.timedelta(days=days))
+
+    doc_lines = table(spark, "doc_lines", [part(10, 1, "3", 0), part(11, 2, "4", 2), part(12, 2, "5", 3), part(13, 1, "9", -1)])
+    got = lines.parts_served(headers, doc_lines, table(spark, "parties", [])).collect()
+    assert {r.id_orden: (r.primer_servido, r.servido_actual) for r in got} == {1: (D("7.00"), D("12.00")), 3: (D("0.00"), D("0.00"))}
+
+
+def test_repeat_visits_keep_their_bounds_to_the_fraction(spark):
+    opened, half = dt.datetime(2022, 5, 31, 12), dt.timedelta(milliseconds=500)
+    rows = []
+    for vehicle, delivered in enumerate([opened, opened + half, opened - dt.timedelta(days=30), opened - dt.timedelta(days=30) - half, None]):
+        common = dict(sw=46, id_cot_item_lote=vehicle, fecha_modificacion=opened)
+        rows.append(dict(id=10 * vehicle, fecha=dt.datetime(2022, 1, 1), fecha_cambio_status_final=delivered, **common))
+        rows.append(dict(id=10 * vehicle + 1, fecha=opened, **common))
+    got = documents.repeat_visits(table(spark, "doc_headers", rows)).collect()
+    assert {(r.id_vehiculo, r.dias) for r in got} == {(0, 0), (2, 30)}

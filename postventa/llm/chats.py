@@ -22,13 +22,6 @@ PART_TURNS = 100
 START, END = "<|im_start|>", "<|im_end|>"
 
 
-def running(value: Column, total, run_columns: list[str], order: list[str]) -> tuple[Column, Column]:
-    """``total`` (an aggregate) of ``value`` over a run up to a row, and over the run."""
-    run = Window.partitionBy(*run_columns)
-    up_to = run.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return total(value).over(up_to), total(value).over(run)
-
-
 def with_prefix_hashes(turns: DataFrame) -> DataFrame:
     """``turns`` with ``position`` from 1 and ``prefix``, the hash of the conversation
     up to the turn. Repeated rows count once."""
@@ -36,19 +29,19 @@ def with_prefix_hashes(turns: DataFrame) -> DataFrame:
         "conv_id", F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text", F.xxhash64(F.struct("role", "text")).alias("said")
     )
     once = said.dropDuplicates(["conv_id", "turn", "said"]).withColumn("run", F.floor(F.col("turn") / RUN_TURNS))
-    own, keys, order = ["conv_id", "run"], ["conv_id", "run"], ["turn", "said"]
+    own = ["conv_id", "run"]
     earlier = Window.partitionBy("conv_id").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
 
     counts = once.groupBy(*own).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.select(*own, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    row = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    row = F.row_number().over(Window.partitionBy(*own).orderBy("turn", "said"))
     placed = once.join(counts, own).withColumn("position", F.col("before") + row).drop("before")
 
     hashed = placed.withColumn("mark", F.xxhash64("said", "position"))
     marks = hashed.groupBy(*own).agg(F.bit_xor("mark").alias("marks"))
     marks = marks.select(*own, F.coalesce(F.bit_xor("marks").over(earlier), F.lit(0)).alias("before"))
-    so_far, _ = running(F.col("mark"), F.bit_xor, keys, ["position"])
-    joined = hashed.join(marks, own).withColumn("prefix", F.col("before").bitwiseXOR(so_far))
+    up_to = Window.partitionBy(*own).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = hashed.join(marks, own).withColumn("prefix", F.col("before").bitwiseXOR(F.bit_xor("mark").over(up_to)))
     return joined.select("conv_id", "position", "role", "text", "prefix")
 
 

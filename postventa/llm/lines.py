@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postventa.llm.texts import read
+from postventa.llm.texts import read, row_hash
 from postventa.session import stored
 
 # Shorter lines are layout, list items or common phrases and always stay.
@@ -33,10 +33,6 @@ LINES_PER_DOCUMENT = Decimal(10**10)
 NO_ID = Decimal(10**19)
 
 
-def row_hash(documents: DataFrame) -> Column:
-    return F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns))
-
-
 def document_lines(documents: DataFrame) -> DataFrame:
     """One row per line of at least ``LEAST_WORDS`` words: ``row`` (hash of the
     document's row), ``place`` (a number that orders lines by document and position),

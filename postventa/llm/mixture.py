@@ -21,7 +21,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postventa.llm.texts import read
+from postventa.llm.texts import read, row_hash
 from postventa.session import checkpointed
 
 BLOCK_WORDS = 16
@@ -129,8 +129,7 @@ def mix(
     a source. Equal rows and ids are told apart by nothing but their order, which
     doesn't change the result.
     """
-    row = F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns))
-    sized = checkpointed(documents.select(row.alias("row"), "doc_id", "source", word_count("text").alias("size")))
+    sized = checkpointed(documents.select(row_hash(documents).alias("row"), "doc_id", "source", word_count("text").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("__documents"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, most_repeats)
     everything = sources.select("source", "__documents").withColumnRenamed("source", "__source")
@@ -170,7 +169,6 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     ``pass`` from 1 and its text cut to the words taken in that pass.
 
     ``settings`` are those of ``mix``."""
-    row = F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns))
     takes = mix(documents, **settings).filter(F.col("taken") > 0).groupBy("row")
     drawn = takes.agg(F.first("size").alias("__size"), F.collect_list("taken").alias("__takes"))
     passes = F.flatten(
@@ -183,7 +181,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
         )
     )
     chosen = drawn.select(F.col("row").alias("__row"), "__size", passes.alias("__passes"))
-    distinct = documents.withColumn("__row", row).dropDuplicates(["__row"])
+    distinct = documents.withColumn("__row", row_hash(documents)).dropDuplicates(["__row"])
     parts = distinct.join(chosen, "__row").withColumn("__part", F.explode("__passes"))
     first_words = F.array_join(
         F.slice(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)")), F.lit(1), F.col("__part.words").cast("int")), ""

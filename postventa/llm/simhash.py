@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from postventa.llm.texts import per_value, read, utf8
+from postventa.llm.texts import per_value, read, row_hash, utf8
 from postventa.operators.graph import connected_components
 from postventa.session import checkpointed
 
@@ -139,11 +139,6 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3) -> DataFra
     )
 
 
-def row_hash(documents: DataFrame) -> Column:
-    """A hash of all columns; equal rows have equal hashes."""
-    return F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns))
-
-
 def keep_one_per_group(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """``documents`` with one row left of each group of near duplicates."""
     found = near_duplicates(documents, words_per_shingle)

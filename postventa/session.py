@@ -69,8 +69,9 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def output_location(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Where a job writes table ``name``: ``location`` if given, else a folder of
-    that name under the shared folder."""
+    """Where a job writes table ``name``: ``location`` if given, else a folder of that
+    name under the configured shared folder, where later sessions find it again."""
     if location:
         return location.rstrip("/")
-    return f"{shared_dir(spark)}/tables/{name}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{shared.rstrip('/')}/tables/{name}"

@@ -1,5 +1,5 @@
 """Input contracts, readers and writers."""
 
-from postventa.sources.tables import SCHEMAS, load_tables, read_table, typed_stage
+from postventa.sources.tables import SCHEMAS, read_table, typed_stage
 
-__all__ = ["SCHEMAS", "read_table", "load_tables", "typed_stage"]
+__all__ = ["SCHEMAS", "read_table", "typed_stage"]

@@ -94,11 +94,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def load_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    """Read several tables at once, as a name -> DataFrame mapping."""
-    return {name: read_table(spark, root, name) for name in names}
-
-
 def typed_stage(df: DataFrame, name: str) -> DataFrame:
     """Rows of ``df`` loaded into table ``name``'s declared schema: columns are
     matched by name ignoring case, cast to the declared types (text that does

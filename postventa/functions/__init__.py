@@ -8,6 +8,7 @@ from postventa.functions.expressions import (
     money_text,
     month_start,
     normalized_code,
+    normalized_vin,
     ntz_literal,
     on_days,
     spanish_fold,
@@ -24,6 +25,7 @@ __all__ = [
     "money_text",
     "month_start",
     "normalized_code",
+    "normalized_vin",
     "ntz_literal",
     "on_days",
     "spanish_fold",

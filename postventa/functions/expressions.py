@@ -68,6 +68,11 @@ def normalized_code(c: str | Column) -> Column:
     return F.upper(F.rtrim(_col(c)))
 
 
+def normalized_vin(c: str | Column) -> Column:
+    """VIN in upper case without outer blanks, so that records of one vehicle agree."""
+    return F.upper(F.trim(_col(c)))
+
+
 SPANISH_COLLATION = "es_CI_AI_RTRIM"
 
 

@@ -12,11 +12,12 @@ struct rather than as a ranking window for the same reason.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postventa.functions import days_between, fiscal_number, hours_between, month_start, ntz_literal
+from postventa.functions import days_between, fiscal_number, hours_between, month_start, normalized_vin, ntz_literal
 from postventa.operators.documents import (
     CREDIT_NOTE,
     INVOICE,
@@ -421,6 +422,123 @@ def warranty_list_checks(warranty: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.select("id_factura", "id_orden", "veces", estado.alias("estado"))
 
 
+def billing_restatement(headers: DataFrame) -> DataFrame:
+    """Billing of each branch and month as its documents stood when the month closed,
+    next to what they say now, with the documents that joined or left it since.
+
+    A version was the document's state at the close of its own month if it was
+    written by then and the next version came later. One window over a document's
+    versions tells this for every month at once. Repeated versions count once."""
+    versions = (
+        headers.filter(F.col("id").isNotNull() & F.col("fecha_modificacion").isNotNull())
+        .select("id", "fecha_modificacion", "sw", "anulada", "es_remision", "es_traslado", "id_cot_bodega", "fecha", "total_total")
+        .dropDuplicates(["id", "fecha_modificacion"])
+    )
+    month = month_start("fecha")
+    close = F.add_months(month, 1).cast("timestamp_ntz")
+    following = F.lead("fecha_modificacion").over(Window.partitionBy("id").orderBy("fecha_modificacion"))
+    states = (
+        versions.withColumn("siguiente", following)
+        .filter(is_valid_billing())
+        .select(
+            "id", "id_cot_bodega", month.alias("mes"),
+            (F.col("sw") * F.abs(F.coalesce("total_total", F.lit(0)))).cast("decimal(17,4)").alias("importe"),
+            ((F.col("fecha_modificacion") <= close) & (F.col("siguiente").isNull() | (F.col("siguiente") > close))).alias("al_cierre"),
+            F.col("siguiente").isNull().alias("actual"),
+        )
+        .filter(F.col("al_cierre") | F.col("actual"))
+    )
+
+    def amount(state: str) -> Column:
+        return F.sum(F.when(F.col(state), F.col("importe")).otherwise(F.lit(0))).cast("decimal(27,4)")
+
+    documents = states.groupBy("id", "id_cot_bodega", "mes").agg(
+        amount("al_cierre").alias("cierre"), amount("actual").alias("ahora"),
+        F.max("al_cierre").alias("al_cierre"), F.max("actual").alias("actual"),
+    )
+    out = documents.groupBy("id_cot_bodega", "mes").agg(
+        F.sum("cierre").cast("decimal(27,4)").alias("neto_cierre"),
+        F.sum("ahora").cast("decimal(27,4)").alias("neto_actual"),
+        F.count(F.when(F.col("actual") & ~F.col("al_cierre"), 1)).alias("agregados"),
+        F.count(F.when(F.col("al_cierre") & ~F.col("actual"), 1)).alias("retirados"),
+    )
+    return out.select(
+        "id_cot_bodega", "mes", "neto_cierre", "neto_actual",
+        (F.col("neto_actual") - F.col("neto_cierre")).cast("decimal(28,4)").alias("ajuste"), "agregados", "retirados",
+    )
+
+
+# Ages in days, both ends included, that open invoices are reported under.
+AGE_BANDS = {"dias_0_30": (0, 30), "dias_31_60": (31, 60), "dias_61_90": (61, 90), "dias_91_mas": (91, None)}
+
+
+def receivables_ageing(headers: DataFrame, parties: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What each payer owes at ``as_of`` on invoices dated before it, by age of the
+    invoice, less the payer's open credit notes. Settled documents don't count."""
+    saldo = F.col("total_total") - F.coalesce(F.col("valor_aplicado"), F.lit(0))
+    open_documents = (
+        valid_billing_headers(headers)
+        .filter(F.col("fecha") < ntz_literal(as_of))
+        .select(F.col("id_cot_cliente").alias("id_cliente"), "sw", "fecha", saldo.cast("decimal(17,4)").alias("saldo"))
+        .filter(F.col("saldo") != 0)
+    )
+    invoice = F.col("sw") == INVOICE
+    age = days_between("fecha", ntz_literal(as_of))
+
+    def total(condition: Column, amount: Column) -> Column:
+        return F.sum(F.when(condition, amount).otherwise(F.lit(0))).cast("decimal(27,4)")
+
+    bands = [
+        total(invoice & (age >= low) & (F.lit(True) if high is None else age <= high), F.col("saldo")).alias(name)
+        for name, (low, high) in AGE_BANDS.items()
+    ]
+    owed = open_documents.groupBy("id_cliente").agg(
+        *bands,
+        total(F.col("sw") == CREDIT_NOTE, F.abs("saldo")).alias("creditos"),
+        F.min(F.when(invoice & (F.col("saldo") > 0), F.col("fecha"))).alias("mas_antigua"),
+    )
+    names = parties.select(F.col("id").alias("id_cliente"), "razon_social")
+    invoiced = reduce(Column.__add__, [F.col(name) for name in AGE_BANDS])
+    return owed.join(names, "id_cliente", "left").select(
+        "id_cliente", "razon_social", *AGE_BANDS, "creditos",
+        (invoiced - F.col("creditos")).cast("decimal(30,4)").alias("neto"), "mas_antigua",
+    )
+
+
+def vehicle_retention(headers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Of the vehicles first seen in a quarter, how many visit the workshop in that and
+    every later quarter, also where none do.
+
+    Vehicle records with the same VIN are one vehicle. A vehicle is reduced to its set
+    of visited quarters, so one that visits often takes no more room than others."""
+    known = vehicles.select(F.col("id").alias("id_cot_item_lote"), normalized_vin("vin").alias("vin"))
+    visits = (
+        current_headers(headers)
+        .filter((F.col("sw") == WORK_ORDER) & not_voided() & F.col("id_cot_item_lote").isNotNull())
+        .select("id_cot_item_lote", F.trunc(F.to_date("fecha"), "quarter").alias("trimestre"))
+        .join(known, "id_cot_item_lote", "left")
+    )
+    unknown_id = F.when(F.col("vin").isNull(), F.col("id_cot_item_lote"))
+    seen = visits.groupBy("vin", unknown_id.alias("sin_vin")).agg(F.collect_set("trimestre").alias("trimestres"))
+    returns = (
+        seen.select(F.array_min("trimestres").alias("cohorte"), F.explode("trimestres").alias("visita"))
+        .groupBy("cohorte", "visita")
+        .agg(F.count(F.lit(1)).alias("vehiculos"))
+    )
+    last = returns.select(F.max("visita")).scalar()
+    cohorts = returns.filter(F.col("visita") == F.col("cohorte")).select(
+        "cohorte", F.col("vehiculos").alias("todos"),
+        F.explode(F.sequence("cohorte", last, F.expr("INTERVAL 3 MONTHS"))).alias("visita"),
+    )
+    vehiculos = F.coalesce("vehiculos", F.lit(0).cast("bigint"))
+    return cohorts.join(returns, ["cohorte", "visita"], "left").select(
+        "cohorte",
+        (F.months_between("visita", "cohorte") / 3).cast("int").alias("trimestre"),
+        vehiculos.alias("vehiculos"),
+        (vehiculos / F.col("todos")).alias("tasa"),
+    )
+
+
 # --- jobs -------------------------------------------------------------------
 
 
@@ -506,3 +624,15 @@ def bodyshop_order_scope_job(spark: SparkSession, root: str) -> DataFrame:
 
 def warranty_list_checks_job(spark: SparkSession, root: str) -> DataFrame:
     return warranty_list_checks(read_table(spark, root, "warranty_invoices"), read_table(spark, root, "doc_headers"))
+
+
+def billing_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    return billing_restatement(read_table(spark, root, "doc_headers"))
+
+
+def receivables_ageing_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return receivables_ageing(read_table(spark, root, "doc_headers"), read_table(spark, root, "parties"), as_of)
+
+
+def vehicle_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return vehicle_retention(read_table(spark, root, "doc_headers"), read_table(spark, root, "vehicles"))

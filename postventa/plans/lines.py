@@ -99,6 +99,7 @@ def _valid_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("id").alias("id_cot_cotizacion"),
         F.col("sw").alias("doc_sw"),
         F.col("id_cot_bodega").alias("doc_bodega"),
+        F.col("id_emp").alias("doc_empresa"),
         F.col("fecha").alias("doc_fecha"),
     )
     # Join first, then drop repeats: one shuffle of the lines on the document
@@ -177,6 +178,46 @@ def invoice_price_deviation(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def double_billed_work(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Order lines billed for more than was ordered, after the credits of the invoice
+    lines that bill them, with the excess quantity and its value at the ordered price."""
+    billing = _valid_lines(headers, lines)
+    quantity = F.abs("cantidad_und")
+    credited = (
+        billing.filter((F.col("doc_sw") == CREDIT_NOTE) & F.col("id_cot_cotizacion_item_dev").isNotNull())
+        .groupBy(F.col("id_cot_cotizacion_item_dev").alias("id"))
+        .agg(F.sum(quantity).alias("devuelto"))
+    )
+    billed = (
+        billing.filter((F.col("doc_sw") == INVOICE) & F.col("id_componenteprincipalest").isNotNull())
+        .select("id", "id_cot_cotizacion", F.col("id_componenteprincipalest").alias("id_linea_orden"), quantity.alias("cantidad"))
+        .join(credited, "id", "left")
+        .groupBy("id_linea_orden")
+        .agg(
+            F.countDistinct("id_cot_cotizacion").alias("facturas"),
+            F.sum("cantidad").cast("decimal(20,2)").alias("facturado"),
+            F.coalesce(F.sum("devuelto"), F.lit(0)).cast("decimal(20,2)").alias("acreditado"),
+        )
+    )
+    order_docs = current_headers(headers).filter(F.col("sw").isin(SUB_ORDER, WORK_ORDER)).select(
+        F.col("id").alias("id_cot_cotizacion")
+    )
+    ordered = lines_of(lines, order_docs, "id_cot_cotizacion").select(
+        F.col("id").alias("id_linea_orden"), F.col("id_cot_cotizacion").alias("id_orden"),
+        quantity.cast("decimal(10,2)").alias("pedido"), F.abs("precio_cotizado").alias("precio"),
+    )
+    excess = (F.col("facturado") - F.col("acreditado") - F.col("pedido")).cast("decimal(22,2)")
+    return (
+        ordered.join(billed, "id_linea_orden")
+        .withColumn("exceso", excess)
+        .filter(F.col("exceso") > 0)
+        .select(
+            "id_linea_orden", "id_orden", "facturas", "pedido", "facturado", "acreditado", "exceso",
+            (F.col("exceso") * F.col("precio")).cast("decimal(38,6)").alias("valor"),
+        )
+    )
+
+
 def ordinary_billing_lines(headers: DataFrame, lines: DataFrame, warranty: DataFrame) -> DataFrame:
     """Lines of valid invoices and credit notes whose document is ``NOT IN`` the
     warranty/consolidated list, with SQL's null rule: one null id in the list
@@ -271,14 +312,21 @@ def parts_served(headers: DataFrame, lines: DataFrame, parties: DataFrame, days:
 # --- per technician, item, branch ---------------------------------------------
 
 
-def technician_hours(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Labour hours billed per technician and month, credit notes subtracted."""
+def labour_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Billed labour lines of a technician with their month and hours, negative on credit notes."""
     rows = _valid_lines(headers, lines).filter(
         (F.col("tipo_operacion") == LABOUR) & F.col("id_operario").isNotNull()
     )
     hours = F.abs(F.coalesce(F.col("tiempo"), F.lit(0))) * F.col("doc_sw")
-    return rows.groupBy("id_operario", month_start("fecha_tran").alias("mes")).agg(
-        F.sum(hours).cast("decimal(20,2)").alias("horas"), F.count(F.lit(1)).alias("lineas")
+    return rows.select(
+        "id_operario", "doc_empresa", "doc_bodega", month_start("fecha_tran").alias("mes"), hours.alias("horas")
+    )
+
+
+def technician_hours(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Labour hours billed per technician and month, credit notes subtracted."""
+    return labour_lines(headers, lines).groupBy("id_operario", "mes").agg(
+        F.sum("horas").cast("decimal(20,2)").alias("horas"), F.count(F.lit(1)).alias("lineas")
     )
 
 
@@ -492,3 +540,7 @@ def doc_lines_clean_job(spark: SparkSession, root: str, location: str | None = N
     write_table(orphans, target + "_cuarentena")
     unique.unpersist()
     return read_written(spark, target)
+
+
+def double_billed_work_job(spark: SparkSession, root: str) -> DataFrame:
+    return double_billed_work(read_table(spark, root, "doc_headers"), read_table(spark, root, "doc_lines"))

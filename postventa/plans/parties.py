@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postventa.functions import spanish_text, year_from_text
+from postventa.functions import normalized_vin, spanish_text, year_from_text
 from postventa.operators.graph import connected_components
 from postventa.sources import read_table
 
@@ -45,7 +45,7 @@ def party_identity_clusters(parties: DataFrame) -> DataFrame:
 def vin_conflicts(vehicles: DataFrame) -> DataFrame:
     """VINs (case and outer blanks ignored) held by two or more vehicle records."""
     plate = F.upper(F.regexp_replace("placa", r"[-\s]", ""))
-    out = vehicles.groupBy(F.upper(F.trim("vin")).alias("vin_norm")).agg(
+    out = vehicles.groupBy(normalized_vin("vin").alias("vin_norm")).agg(
         F.count(F.lit(1)).alias("registros"),
         F.min("id").alias("primer_id"),
         F.max("id").alias("ultimo_id"),

@@ -25,7 +25,7 @@ from postventa.operators.matrix import (
 from postventa.operators.versions import unique_by
 from postventa.session import output_location
 from postventa.sources import read_table
-from postventa.sources.sinks import read_load, write_partitions
+from postventa.sources.sinks import replace_partitions
 
 # Zone labels the reports accept.
 ZONES = ("Zona 1", "Zona 2", "Zona 3")
@@ -355,9 +355,9 @@ def parts_monthly_snapshot_job(
             cond = part if cond is None else cond | part
         feed = feed.filter(cond)
     target = output_location(spark, "parts_monthly_snapshot", location)
-    matrices = parts_monthly_matrices(feed)
-    load = write_partitions(matrices, target, ["periodo"])
-    stored = read_load(spark, target, load, matrices.schema)
+    stored = replace_partitions(
+        parts_monthly_matrices(feed), target, ["periodo"], {(m.replace(day=1),) for m in months or ()}
+    )
     return stored.select("periodo", "zona", "grouping_id", *PARTS_ROWS, PARTS_COLUMN, "neto")
 
 

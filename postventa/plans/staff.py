@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from postventa.functions import month_start, ntz_literal, to_integer
 from postventa.operators.versions import unique_by
+from postventa.plans.lines import labour_lines
 from postventa.session import output_location
 from postventa.sources import read_table
-from postventa.sources.sinks import read_load, write_partitions
+from postventa.sources.sinks import replace_partitions
 
 DEFAULT_CUTOFF = dt.date(2023, 6, 30)
 
@@ -37,6 +38,7 @@ JOB_CATEGORIES = (
     "COLISIÓN / Soporte Administrativo Operativo",
     "OTRAS MARCAS / Otras Marcas",
 )
+TECHNICIAN_CATEGORIES = JOB_CATEGORIES[:2]
 # Zone labels to zone ids.
 ZONE_IDS = {"ZONA 1": 1, "ZONA 2": 2, "ZONA 3": 3}
 # Brand names to brand ids; any other brand reports as 1.
@@ -66,6 +68,11 @@ def conformed_branch(sucursal: str | Column = "sucursal") -> Column:
     return recode(to_integer(col), BRANCH_IDS).cast("int")
 
 
+def conformed_zone(zona: str) -> Column:
+    """Zone id of a zone label in any case, null for other labels."""
+    return recode(F.upper(F.trim(zona)), ZONE_IDS).cast("int")
+
+
 def roster_rows(staff: DataFrame) -> DataFrame:
     """Roster columns of every workshop employee row of every closing (no closing
     filter yet), exact repeats removed."""
@@ -86,7 +93,7 @@ def roster_rows(staff: DataFrame) -> DataFrame:
         "fecha_cierre",
         recode(F.col("cod_emp"), COMPANY_IDS).cast("int").alias("id_empresa"),
         F.col("nom_emp").alias("empresa"),
-        recode(F.upper(F.trim("zona")), ZONE_IDS).cast("int").alias("id_zona"),
+        conformed_zone("zona").alias("id_zona"),
         "zona",
         recode(F.upper(F.trim("u_marca")), BRAND_IDS, DEFAULT_BRAND_ID).cast("int").alias("id_marca"),
         F.col("u_marca").alias("marca"),
@@ -126,6 +133,37 @@ def roster_headcount_trend(staff: DataFrame) -> DataFrame:
     )
 
 
+def workshop_productivity(staff: DataFrame, headers: DataFrame, lines: DataFrame, branches: DataFrame) -> DataFrame:
+    """Technicians on the roster at each month's end and the labour hours billed in the
+    month, per zone. Hours belong to the zone of the branch that bills them.
+
+    Both sides are summed first and then stacked, so that rows without a zone meet too."""
+    roster = roster_rows(staff.filter(is_month_end_midnight()))
+    technicians = (
+        roster.filter(F.upper(F.trim("desc_fco")).isin([c.upper() for c in TECHNICIAN_CATEGORIES]))
+        .groupBy(month_start("fecha_cierre").alias("mes"), "id_zona")
+        .agg(F.countDistinct("codigo_tecnico").alias("tecnicos"))
+    )
+    zones = branches.select(F.col("id").alias("doc_bodega"), conformed_zone("zona").alias("id_zona"))
+    hours = (
+        labour_lines(headers, lines)
+        .filter(F.col("doc_empresa").isin(*ROSTER_COMPANIES))
+        .groupBy("mes", "doc_bodega")
+        .agg(F.sum("horas").alias("horas"))
+        .join(zones, "doc_bodega", "left")
+    )
+    out = (
+        technicians.unionByName(hours.drop("doc_bodega"), allowMissingColumns=True)
+        .groupBy("mes", "id_zona")
+        .agg(
+            F.coalesce(F.sum("tecnicos"), F.lit(0)).cast("bigint").alias("tecnicos"),
+            F.coalesce(F.sum("horas"), F.lit(0)).cast("decimal(20,2)").alias("horas"),
+        )
+    )
+    per_head = F.col("horas").cast("double") / F.nullif(F.col("tecnicos"), F.lit(0))
+    return out.withColumn("horas_por_tecnico", per_head)
+
+
 def staff_turnover(staff: DataFrame) -> DataFrame:
     """Per month from the first to the last snapshot month: employees present,
     hires (first month ever) and leavers (present the month before, not now)."""
@@ -162,6 +200,11 @@ def roster_headcount_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return roster_headcount_trend(read_table(spark, root, "staff_months"))
 
 
+def workshop_productivity_job(spark: SparkSession, root: str) -> DataFrame:
+    tables = (read_table(spark, root, name) for name in ("staff_months", "doc_headers", "doc_lines", "branches"))
+    return workshop_productivity(*tables)
+
+
 def staff_turnover_job(spark: SparkSession, root: str) -> DataFrame:
     return staff_turnover(read_table(spark, root, "staff_months"))
 
@@ -182,6 +225,24 @@ def staff_snapshot_load_job(
     if months:
         staff = staff.filter(F.col("periodo").isin(*[m.replace(day=1) for m in months]))
     target = output_location(spark, "staff_months", location)
-    rows = unique_by(staff, STAFF_KEY)
-    load = write_partitions(rows, target, ["periodo"])
-    return read_load(spark, target, load, rows.schema).select(*SNAPSHOT_COLUMNS)
+    stored = replace_partitions(
+        unique_by(staff, STAFF_KEY), target, ["periodo"], {(m.replace(day=1),) for m in months or ()}
+    )
+    return stored.select(*SNAPSHOT_COLUMNS)
+
+
+def roster_monthly_fact_job(
+    spark: SparkSession, root: str, location: str | None = None, closings: Sequence[dt.date] | None = None
+) -> DataFrame:
+    """Store the workshop roster of every month-end closing, partitioned by the closing's
+    day (``cierre``). With ``closings``, only those are loaded and replaced, also where no
+    row is left. Closings at another time than a month's last midnight aren't month-ends."""
+    staff = read_table(spark, root, "staff_months").filter(is_month_end_midnight())
+    if closings:
+        staff = staff.filter(F.to_date("fecha_cierre").isin(*closings))
+    target = output_location(spark, "roster_monthly_fact", location)
+    roster = roster_rows(staff)
+    stored = replace_partitions(
+        roster.withColumn("cierre", F.to_date("fecha_cierre")), target, ["cierre"], {(day,) for day in closings or ()}
+    )
+    return stored.select("fecha_cierre", *(c for c in roster.columns if c != "fecha_cierre"))

@@ -1,47 +1,45 @@
-"""Partitioned table writers.
+"""Table writers.
 
-Reports and loads are stored as Parquet tables partitioned by period. Writes use
-dynamic partition overwrite: rewriting some periods replaces exactly those
-partitions and leaves the others as they are, so a monthly job can be rerun for
-one month without touching the rest.
+Reports and loads are stored as Parquet tables partitioned by period. Loading some
+periods replaces exactly their partitions and leaves the others as they are, so a
+monthly job can be rerun for one month without touching the rest.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-# Column naming the load that wrote each row; a partition rewritten by a later
-# load holds only that load's id.
-LOAD_COLUMN = "carga"
-
-
-def write_partitions(df: DataFrame, location: str, partition_by: Sequence[str]) -> str:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions
-    present in ``df``, and return the id of this load (stored in column
-    ``carga``). Rows are not shuffled by period first: a period holding a large
-    share of the rows would otherwise land in a single task."""
-    load_id = uuid.uuid4().hex
-    (
-        df.withColumn(LOAD_COLUMN, F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(location)
-    )
-    return load_id
-
-
-def read_load(spark: SparkSession, location: str, load_id: str, schema: StructType) -> DataFrame:
-    """The rows one load wrote (the partitions it replaced), without the load
-    column. ``schema`` is that of the rows written, so a load without rows gives none. The filter is on a value constant within each file, so Parquet
-    statistics skip the files of other loads."""
-    stored = spark.read.schema(StructType(schema.fields).add(LOAD_COLUMN, "string")).parquet(location)
-    return stored.filter(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
+
+
+def replace_partitions(
+    df: DataFrame, location: str, partition_by: Sequence[str], periods: Iterable[tuple] = ()
+) -> DataFrame:
+    """Store ``df`` partitioned by ``partition_by`` (dates or integers), replacing the
+    partitions it has rows for, and return those partitions as stored.
+
+    ``periods`` are the partition values that were asked for. Where ``df`` has no row
+    of one, its partition is replaced by an empty one, so that a period whose rows are
+    gone from the source doesn't keep its old ones.
+
+    Rows are not shuffled by period first: a period holding a large share of them would
+    land in a single task. ``df`` is also read for its partition values, so a costly one
+    is best persisted by the caller."""
+    spark = df.sparkSession
+    filled = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(location)
+    no_rows = spark.createDataFrame([], df.drop(*partition_by).schema)
+    for period in sorted(set(periods) - filled):
+        folder = "/".join(f"{name}={value}" for name, value in zip(partition_by, period, strict=True))
+        no_rows.write.mode("overwrite").parquet(f"{location}/{folder}")
+
+    def is_period(period: tuple) -> Column:
+        return reduce(Column.__and__, [F.col(n).eqNullSafe(F.lit(v)) for n, v in zip(partition_by, period, strict=True)])
+
+    loaded = reduce(Column.__or__, [is_period(p) for p in filled], F.lit(False))
+    return spark.read.schema(df.schema).parquet(location).filter(loaded)
 
 
 def write_table(df: DataFrame, location: str) -> None:

@@ -56,6 +56,8 @@ _DDL = {
         id_cot_cotizacion BIGINT, id_cot_item_lote BIGINT, campo_1 STRING,
         campo_11 STRING, campo_12 STRING, campo_13 STRING""",
     "warranty_invoices": "id_factura BIGINT, id_orden BIGINT",
+    "consolidated_invoices": "id_factura BIGINT, id_orden BIGINT",
+    "order_locations": "id_orden BIGINT, ubicacion STRING",
     "staff_months": """
         cod_mf BIGINT, fecha_cierre TIMESTAMP_NTZ, nom_mf STRING,
         numero_doc STRING, provincia STRING, fec_ing_mf TIMESTAMP_NTZ,

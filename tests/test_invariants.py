@@ -84,11 +84,9 @@ def test_full_credit_in_month_nets_to_zero(spark):
 
 def test_layout_does_not_change_results(spark, data_dir):
     root = _root(data_dir)
-    names = ["doc_headers", "doc_lines", "doc_attributes", "warranty_invoices", "branches", "catalog", "parties",
-             "vehicles"]
 
     def run(parts):
-        t = [read_table(spark, root, n).repartition(parts) for n in names]
+        t = [read_table(spark, root, n).repartition(parts) for n in bodyshop.REPORT_TABLES]
         return bodyshop.bodyshop_orders(*t, company=None, lista="0", start=None, end=None)
 
     cols = bodyshop.REPORT_COLUMNS

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postventa.plans import bodyshop, ledger, lines, loads, sales, staff
 from postventa.plans.oracles import oracle_sql
 from tests.compare import assert_same, duck, rows_of_spark
+from tests.tables import table
 
 
 def _root(data_dir):
@@ -101,3 +102,55 @@ def test_bodyshop_snapshot_closes_months_by_the_present_time(spark, data_dir, sc
     target = os.path.join(scratch, "bodyshop_open")
     late = bodyshop.bodyshop_monthly_snapshot_job(spark, os.path.join(data_dir, "sf0.001"), target, months=[dt.date(2024, 2, 1)])
     assert late.columns[0] == "periodo"
+
+
+def _store_staff(spark, folder, rows):
+    """A made-up staff extract; every row is a technician of zone 1."""
+    technician = dict(nom_mf="ANA", cod_emp=1, u_departamento=1, u_linea_dist="T", u_linea_negocio="05", cod_pue=1,
+                      desc_fco="MECANICA / Tecnicos Internos", sucursal="007", zona="zona 1")
+    table(spark, "staff_months", [{**technician, **r} for r in rows]).write.parquet(f"{folder}/staff_months.parquet")
+    return folder
+
+
+def test_reloaded_closing_without_rows_ends_up_empty(spark, scratch):
+    may, june = dt.datetime(2023, 5, 31), dt.datetime(2023, 6, 30)
+    late = dt.datetime(2023, 6, 30, 23, 59)
+    first = _store_staff(spark, scratch + "/one", [
+        dict(cod_mf=1, fecha_cierre=may), dict(cod_mf=1, fecha_cierre=may), dict(cod_mf=1, fecha_cierre=june),
+        dict(cod_mf=2, fecha_cierre=late),
+    ])
+    second = _store_staff(spark, scratch + "/two", [dict(cod_mf=3, fecha_cierre=june)])
+    target = scratch + "/roster"
+
+    def stored():
+        rows = spark.read.parquet(target).select("codigo_tecnico", "fecha_cierre", "id_bodega_homologado").collect()
+        return sorted(map(tuple, rows))
+
+    staff.roster_monthly_fact_job(spark, first, target)
+    assert stored() == [(1, may, 1222), (1, june, 1222)]
+    staff.roster_monthly_fact_job(spark, first, target)
+    assert stored() == [(1, may, 1222), (1, june, 1222)]
+    assert staff.roster_monthly_fact_job(spark, second, target, closings=[may.date()]).count() == 0
+    assert stored() == [(1, june, 1222)]
+    loaded = staff.roster_monthly_fact_job(spark, second, target, closings=[may.date(), june.date()])
+    assert [r.codigo_tecnico for r in loaded.collect()] == [3]
+    assert stored() == [(3, june, 1222)]
+
+
+def test_stored_roster_of_a_closing_is_the_roster_report(spark, data_dir, scratch):
+    root = _root(data_dir)
+    fact = staff.roster_monthly_fact_job(spark, root, os.path.join(scratch, "roster"))
+    assert_same(fact, duck(root), oracle_sql("roster_monthly_fact"))
+    report = staff.workshop_roster_job(spark, root)
+    one = fact.filter(F.to_date("fecha_cierre") == staff.DEFAULT_CUTOFF)
+    assert rows_of_spark(one, report.columns) == rows_of_spark(report, report.columns)
+    assert report.count() > 0
+
+
+def test_reloading_a_ledger_month_that_lost_its_rows(spark, data_dir, scratch):
+    target = os.path.join(scratch, "ledger_lost")
+    ledger.ledger_load_job(spark, _root(data_dir), target)
+    table(spark, "ledger_entries", []).write.parquet(scratch + "/none/ledger_entries.parquet")
+    assert ledger.ledger_load_job(spark, scratch + "/none", target, months=[dt.date(2023, 6, 1)]).count() == 0
+    left = {(r.anio, r.mes) for r in spark.read.parquet(target).select("anio", "mes").distinct().collect()}
+    assert (2023, 6) not in left and (2023, 5) in left

@@ -145,3 +145,54 @@ def test_repeat_visits_keep_their_bounds_to_the_fraction(spark):
         rows.append(dict(id=10 * vehicle + 1, fecha=opened, **common))
     got = documents.repeat_visits(table(spark, "doc_headers", rows)).collect()
     assert {(r.id_vehiculo, r.dias) for r in got} == {(0, 0), (2, 30)}
+
+
+def _header(id_, sw, fecha, version, **more):
+    return dict(id=id_, id_emp=1, id_cot_tipo=1, sw=sw, tipo_descripcion="X", id_cot_bodega=7, id_cot_cliente=1,
+                numero_cotizacion=id_, fecha=fecha, fecha_modificacion=version, **more)
+
+
+def test_restated_billing(spark):
+    t = dt.datetime
+    january = t(2022, 1, 20)
+    cancelled_later = [
+        _header(1, 1, january, january, total_total=D(100)),
+        _header(1, 1, january, t(2022, 2, 10), total_total=D(100), anulada=4),
+    ]
+    entered_late = [_header(2, 1, january, t(2022, 2, 5), total_total=D(30))]
+    corrected_at_the_close = [
+        _header(3, 1, january, january, total_total=D(10)),
+        _header(3, 1, january, t(2022, 2, 1), total_total=D(12)),
+    ]
+    versions = cancelled_later + entered_late + corrected_at_the_close
+    rows = documents.billing_restatement(table(spark, "doc_headers", versions + versions[:2])).collect()
+    assert [tuple(r) for r in rows] == [(7, dt.date(2022, 1, 1), D(112), D(42), D(-70), 1, 1)]
+
+
+def test_vehicles_that_come_back(spark):
+    t = dt.datetime
+    vehicles = table(spark, "vehicles", [dict(id=1, vin="VINA"), dict(id=2, vin=" vina ")])
+    visits = [(1, t(2022, 1, 5)), (1, t(2022, 2, 5)), (2, t(2022, 7, 5)), (9, t(2022, 5, 5))]
+    headers = table(spark, "doc_headers", [
+        _header(i, 46, at, at, id_cot_item_lote=vehicle) for i, (vehicle, at) in enumerate(visits)
+    ])
+    first, second = dt.date(2022, 1, 1), dt.date(2022, 4, 1)
+    assert sorted(map(tuple, documents.vehicle_retention(headers, vehicles).collect())) == [
+        (first, 0, 1, 1.0), (first, 1, 0, 0.0), (first, 2, 1, 1.0), (second, 0, 1, 1.0), (second, 1, 0, 0.0),
+    ]
+
+
+def test_work_billed_twice(spark):
+    at = dt.datetime(2022, 1, 5)
+    headers = table(spark, "doc_headers", [_header(i, sw, at, at) for i, sw in ((1, 46), (2, 1), (3, 1), (4, -1))])
+
+    def line(id_, document, quantity, **links):
+        return dict(id=id_, id_cot_cotizacion=document, id_cot_item=5, cantidad=D(quantity), cantidad_und=D(quantity),
+                    precio_cotizado=D(10), porcentaje_iva=D(12), renglon=1, fecha_tran=at, **links)
+
+    rows = lines.double_billed_work(headers, table(spark, "doc_lines", [
+        line(10, 1, 2), line(20, 2, 2, id_componenteprincipalest=10), line(30, 3, 2, id_componenteprincipalest=10),
+        line(40, 4, -2, id_cot_cotizacion_item_dev=20),
+        line(11, 1, 1), line(21, 2, 1, id_componenteprincipalest=11), line(31, 3, 1, id_componenteprincipalest=11),
+    ])).collect()
+    assert [tuple(r) for r in rows] == [(11, 1, 2, D(1), D(2), D(0), D(1), D(10))]

@@ -196,3 +196,25 @@ def test_work_billed_twice(spark):
         line(11, 1, 1), line(21, 2, 1, id_componenteprincipalest=11), line(31, 3, 1, id_componenteprincipalest=11),
     ])).collect()
     assert [tuple(r) for r in rows] == [(11, 1, 2, D(1), D(2), D(0), D(1), D(10))]
+
+
+def test_credits_returns_and_hours(spark):
+    at = dt.datetime(2022, 1, 5)
+    headers = table(spark, "doc_headers", [_header(2, 1, at, at), _header(4, -1, at, at), _header(5, 1, at, at, anulada=4)])
+
+    def line(id_, document, quantity, hours, **more):
+        return dict(id=id_, id_cot_cotizacion=document, id_cot_item=5, cantidad=D(quantity), cantidad_und=D(quantity),
+                    tiempo=hours, precio_cotizado=D(10), porcentaje_iva=D(12), renglon=1, fecha_tran=at,
+                    tipo_operacion="MANO DE OBRA", id_operario=8, **more)
+
+    doc_lines = table(spark, "doc_lines", [
+        line(20, 2, 3, D(4)), line(20, 2, 3, D(4)), line(21, 2, 1, None), line(22, 5, 1, D(9)),
+        line(40, 4, -1, D(1), id_cot_cotizacion_item_dev=20), line(41, 4, 1, D(1), id_cot_cotizacion_item_dev=21),
+        line(42, 4, 1, None), line(43, 4, 1, None, id_cot_cotizacion_item_dev=99),
+    ])
+    reversed_ = {tuple(r) for r in lines.credit_reversal(headers, doc_lines).collect()}
+    assert reversed_ == {(40, 20, D(-4), D(-10)), (41, 21, None, D(-10)), (42, None, None, None), (43, 99, None, None)}
+    left = {r.id: (r.devuelta, r.restante) for r in lines.lines_net_of_returns(doc_lines).collect()}
+    assert left == {20: (1, 2), 22: (0, 1), 41: (0, 1), 42: (0, 1), 43: (0, 1)}
+    hours = [tuple(r) for r in lines.technician_hours(headers, doc_lines).collect()]
+    assert hours == [(8, dt.date(2022, 1, 1), D(2), 6)]

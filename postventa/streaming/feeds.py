@@ -14,8 +14,9 @@ repeats a file. The current result is the latest row per key across batches.
   (order, movement); rows may arrive in any order, so that state has no
   watermark and grows with the number of distinct movements.
 * Header versions are reduced to the latest per id inside each batch and
-  logged; the table is the latest version per id over the log, which does not
-  depend on how rows were split into batches, their order, or replays.
+  logged. Every run ends by merging the new batches into the stored table of
+  current versions, which does not depend on how rows were split into batches,
+  their order, or replays.
 """
 
 from __future__ import annotations
@@ -145,21 +146,33 @@ def start_header_merge(versions: DataFrame, checkpoint: str, target: str, availa
 SNAPSHOT_COLUMN = "hasta_lote"
 
 
+def merge_headers(versions: DataFrame, checkpoint: str, target: str) -> DataFrame:
+    """Merge the header versions that have landed and return the merged table as
+    stored: one row per id, its latest version. A run without new files changes
+    nothing."""
+    spark = versions.sparkSession
+    start_header_merge(versions, checkpoint, target).awaitTermination()
+    snapshots = target + "_vigentes"
+    upto = compact_headers(spark, target, snapshots)
+    if upto is None:
+        return spark.createDataFrame([], SCHEMAS["doc_headers"]).select(*HEADER_VERSION_COLUMNS)
+    return _numbered(spark, snapshots, SNAPSHOT_COLUMN).filter(F.col(SNAPSHOT_COLUMN) == upto).select(*HEADER_VERSION_COLUMNS)
+
+
 def compact_headers(spark: SparkSession, target: str, snapshots: str) -> int | None:
     """Fold the logged batches into a snapshot of the current versions, stored
     under ``snapshots`` in a new partition named by the last batch it covers
-    (earlier snapshots and the log stay as they are). Readers then combine the
-    newest snapshot with the batches after it, so reading the table no longer
-    reshuffles every version ever logged. Returns the last batch covered."""
-    logged = spark.read.parquet(target)
-    last = logged.agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None:
-        return None
-    base = _current_versions(spark, target, snapshots)
-    folded = base.filter(F.col(BATCH_COLUMN) <= last) if base is not None else None
-    current = latest_per_key(folded, ["id"], "fecha_modificacion").drop(BATCH_COLUMN)
+    (earlier snapshots and the log stay as they are). It starts from the newest
+    snapshot, so only the batches after that are read from the log. Returns the last
+    batch covered, or None if nothing was logged."""
+    last = _last_number(spark, target, BATCH_COLUMN)
+    if last is None or last == _last_number(spark, snapshots, SNAPSHOT_COLUMN):
+        return last
+    rows = _current_versions(spark, target, snapshots).filter(F.col(BATCH_COLUMN) <= last)
     (
-        current.withColumn(SNAPSHOT_COLUMN, F.lit(last))
+        latest_per_key(rows, ["id"], "fecha_modificacion")
+        .drop(BATCH_COLUMN)
+        .withColumn(SNAPSHOT_COLUMN, F.lit(last))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SNAPSHOT_COLUMN)
@@ -168,23 +181,34 @@ def compact_headers(spark: SparkSession, target: str, snapshots: str) -> int | N
     return last
 
 
-def _current_versions(spark: SparkSession, target: str, snapshots: str | None) -> DataFrame | None:
+def _numbered(spark: SparkSession, folder: str, number: str) -> DataFrame:
+    """Header versions stored in partitions by ``number``."""
+    return spark.read.schema(f"{SCHEMAS['doc_headers']}, {number} BIGINT").parquet(folder)
+
+
+def _last_number(spark: SparkSession, folder: str, number: str) -> int | None:
+    try:
+        stored = _numbered(spark, folder, number)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing written yet
+    return stored.agg(F.max(number)).first()[0]
+
+
+def _current_versions(spark: SparkSession, target: str, snapshots: str | None) -> DataFrame:
     """Candidate rows of the current table: the newest snapshot (as batch -1)
     and the logged batches after it."""
-    logged = spark.read.parquet(target)
-    if snapshots is None:
-        return logged
-    try:
-        snap = spark.read.parquet(snapshots)
-    except AnalysisException:  # no snapshot written yet
+    logged = _numbered(spark, target, BATCH_COLUMN)
+    upto = _last_number(spark, snapshots, SNAPSHOT_COLUMN) if snapshots else None
+    if upto is None:
         return logged
-    upto = snap.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    newest = snap.filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN).withColumn(BATCH_COLUMN, F.lit(-1))
-    return newest.unionByName(logged.filter(F.col(BATCH_COLUMN) > upto), allowMissingColumns=True)
+    newest = _numbered(spark, snapshots, SNAPSHOT_COLUMN).filter(F.col(SNAPSHOT_COLUMN) == upto).drop(SNAPSHOT_COLUMN)
+    return newest.withColumn(BATCH_COLUMN, F.lit(-1)).unionByName(logged.filter(F.col(BATCH_COLUMN) > upto))
 
 
 def current_headers_table(spark: SparkSession, target: str, snapshots: str | None = None) -> DataFrame:
-    """The merged header table: the latest version of every id over the newest
+    """The latest version of every id while a stream keeps running: from the newest
     snapshot (if any) and the batches logged since."""
     rows = _current_versions(spark, target, snapshots)
     return latest_per_key(rows, ["id"], "fecha_modificacion").select(*HEADER_VERSION_COLUMNS)

@@ -73,3 +73,20 @@ def test_header_merge_order_replay_and_compaction(spark, scratch):
     with_snapshot = feeds.current_headers_table(spark, os.path.join(scratch, "out"), os.path.join(scratch, "snap"))
     assert rows_of_spark(with_snapshot, cols) == want
     assert spark.read.parquet(os.path.join(scratch, "out_rechazos")).count() == 1
+
+
+def test_merged_header_table_holds_one_row_per_id(spark, scratch):
+    target = os.path.join(scratch, "merged")
+
+    def run():
+        stream = feeds.read_landing(spark, os.path.join(scratch, "landing", "*"), "doc_headers")
+        return rows_of_spark(feeds.merge_headers(stream, os.path.join(scratch, "merge_ck"), target), ["id", "sw", "fecha_modificacion"])
+
+    _land(table(spark, "doc_headers", [dict(id=None, fecha_modificacion=T(2021, 1, 1))]), scratch, "m0")
+    assert run() == []  # only an unusable row so far
+    _land(table(spark, "doc_headers", [_version(1, T(2021, 1, 3)), _version(2, T(2021, 1, 1))]), scratch, "m1")
+    assert run() == [(1, 1, T(2021, 1, 3)), (2, 1, T(2021, 1, 1))]
+    _land(table(spark, "doc_headers", [_version(1, T(2021, 1, 2), sw=46), _version(2, T(2021, 1, 5), sw=-1)]), scratch, "m2")
+    want = [(1, 1, T(2021, 1, 3)), (2, -1, T(2021, 1, 5))]
+    assert run() == want
+    assert run() == want  # a restart without new files

@@ -24,9 +24,10 @@ from postventa.operators.documents import (
     WORK_ORDER,
     is_valid_billing,
 )
+from postventa.operators.restrict import only
 from postventa.operators.versions import current_headers, shared_stage, unique_lines
 from postventa.plans.documents import order_family
-from postventa.session import output_location
+from postventa.session import output_location, stored
 from postventa.sources import read_table
 from postventa.sources.sinks import read_written, write_table
 
@@ -267,10 +268,10 @@ def pending_work_by_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
         "trabajo_neto", "trabajo_total", "insumo_neto", "insumo_total")])
 
 
-def served_anchor(headers: DataFrame, parties: DataFrame) -> DataFrame:
+def served_anchor(current: DataFrame, parties: DataFrame) -> DataFrame:
     """Anchor time of each work order: the insurer's authorisation when the order
     names an insurer with a non-blank name, else the order's date."""
-    orders = current_headers(headers).filter(F.col("sw") == WORK_ORDER)
+    orders = current.filter(F.col("sw") == WORK_ORDER)
     insurers = parties.filter(F.trim("razon_social") != "").select(
         F.col("id").alias("id_cot_cliente2"), F.lit(True).alias("__named")
     )
@@ -280,10 +281,23 @@ def served_anchor(headers: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def parts_served(headers: DataFrame, lines: DataFrame, parties: DataFrame, days: int = 2) -> DataFrame:
+    """Parts served from the raw header and line extracts (see :func:`served_by_order`)."""
+    current = current_headers(headers).select(
+        "id", "sw", "id_cot_cotizacion_sig", "id_cot_cliente2", "fecha", "fecha_cartera"
+    )
+    return served_by_order(stored(current), lines, parties, days)
+
+
+def served_by_order(
+    current: DataFrame, lines: DataFrame, parties: DataFrame, days: int = 2, orders: DataFrame | None = None
+) -> DataFrame:
     """Parts quantity issued to each work order (on the order or on documents
-    linked to it) within ``days`` days of its anchor, and since the anchor."""
-    anchors = served_anchor(headers, parties)
-    current = current_headers(headers)
+    linked to it) within ``days`` days of its anchor, and since the anchor.
+    ``current`` holds the current header versions; with ``orders`` (one id column)
+    only those orders are computed."""
+    anchors = served_anchor(current, parties)
+    if orders is not None:
+        anchors = only(anchors, orders, "id_orden")
     linked = current.filter(F.col("id_cot_cotizacion_sig").isNotNull()).select(
         F.col("id").alias("id_cot_cotizacion"), F.col("id_cot_cotizacion_sig").alias("id_orden")
     )
@@ -394,34 +408,34 @@ def item_business_line(catalog: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def warranty_lineage(warranty: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Warranty lineage from the raw header and line extracts (see
-    :func:`trace_warranty_lines`)."""
-    return trace_warranty_lines(warranty, current_headers(headers), lines)
-
-
-def trace_warranty_lines(warranty: DataFrame, current: DataFrame, lines: DataFrame) -> DataFrame:
-    """Trace each line of a warranty or consolidated invoice to the order line it
-    bills, that line's original order and the final order.
-
-    The order line is found by the invoice line's ``id_componenteprincipalest``
-    (an equi-join on line id); the invoice's link must then name the order
-    line's document, that document's parent, or one of the two production-order
-    links, a residual condition evaluated on the joined row. ``current`` holds
-    the current header versions; ``lines`` may hold repeats. Only the listed
-    invoices' lines, the order lines they name and those lines' returns are read
-    from ``lines``."""
-    invoice_ids = warranty.filter(F.col("id_factura").isNotNull()).select(F.col("id_factura").alias("id")).distinct()
-    invoices = current.join(invoice_ids, "id", "left_semi").select(
+    """The lines of warranty or consolidated invoices, traced to their work orders (see
+    :func:`trace_invoice_lines`)."""
+    current = stored(current_headers(headers).select("id", "sw", "id_cot_cotizacion_sig", "idv"))
+    invoices = only(current, warranty.select("id_factura"), "id").select(
         F.col("id").alias("id_cot_cotizacion"), F.col("id_cot_cotizacion_sig").alias("orden_final")
     )
-    invoice_lines = lines_of(lines, invoices, "id_cot_cotizacion").join(invoices, "id_cot_cotizacion").select(
+    invoice_lines = unique_lines(lines.join(invoices, "id_cot_cotizacion")).select(
         F.col("id_cot_cotizacion").alias("id_factura"),
         F.col("id").alias("id_linea_factura"),
         F.col("id_componenteprincipalest").alias("id_linea_orden"),
         "orden_final",
     )
-    named = lines_of(lines, invoice_lines.select("id_linea_orden").filter(F.col("id_linea_orden").isNotNull()), "id")
-    returns = returned_quantities(lines_of(lines, named.select("id"), "id_cot_cotizacion_item_dev"))
+    return trace_invoice_lines(stored(invoice_lines), current, lines)
+
+
+def trace_invoice_lines(invoice_lines: DataFrame, current: DataFrame, lines: DataFrame) -> DataFrame:
+    """Trace invoice lines to the order line each one bills, that line's original
+    order and the final order.
+
+    ``invoice_lines`` has ``id_factura``, ``id_linea_factura``, ``id_linea_orden`` (the
+    order line it names) and ``orden_final`` (the invoice's link). The link must name
+    the order line's document, that document's parent, or one of the two
+    production-order links, a residual condition evaluated on the joined row.
+    ``current`` holds the current header versions; ``lines`` may hold repeats. Only
+    the order lines named and their returns are read from ``lines``."""
+    order_line_ids = invoice_lines.select("id_linea_orden").filter(F.col("id_linea_orden").isNotNull())
+    named = lines_of(lines, order_line_ids, "id")
+    returns = returned_quantities(lines_of(lines, order_line_ids, "id_cot_cotizacion_item_dev"))
     order_lines = (
         named.join(returns, "id", "left")
         .filter(

@@ -218,3 +218,75 @@ def test_credits_returns_and_hours(spark):
     assert left == {20: (1, 2), 22: (0, 1), 41: (0, 1), 42: (0, 1), 43: (0, 1)}
     hours = [tuple(r) for r in lines.technician_hours(headers, doc_lines).collect()]
     assert hours == [(8, dt.date(2022, 1, 1), D(2), 6)]
+
+
+def test_milestones_count_boundaries_crossed(spark):
+    t = dt.datetime
+    opened = t(2022, 3, 1, 10, 59)
+    headers = table(spark, "doc_headers", [
+        _header(1, 46, opened, opened, fecha_envio_ase=t(2022, 3, 1, 11, 1), fecha_cartera=t(2022, 3, 1, 9, 30),
+                fecha_estimada=t(2022, 3, 3, 23, 59), fecha_cambio_status_final=t(2022, 3, 4, 0, 1)),
+        _header(2, 46, opened, opened),
+        _header(3, 1, t(2022, 3, 6), opened, id_cot_cotizacion_sig=1),
+        _header(4, 1, t(2022, 3, 5, 23), opened, id_cot_cotizacion_sig=1),
+        _header(5, -1, t(2022, 3, 2), opened, id_cot_cotizacion_sig=1),
+    ])
+    rows = documents.cycle_times(headers, as_of=t(2022, 3, 2, 0, 30)).collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, -2, 1, 62, 3, 2), (2, 0, 0, None, 14, 1, None)]
+
+
+def test_roots_of_document_chains(spark):
+    at = dt.datetime(2022, 1, 5)
+    links = {1: None, 2: 1, 3: 2, 4: 99, 5: 6, 6: 5, 7: 7, 8: 5}  # 99 is missing; 5 and 6 name each other
+    headers = table(spark, "doc_headers", [_header(i, 46, at, at, id_cot_cotizacion_sig=link) for i, link in links.items()])
+    assert {r.id: (r.raiz, r.saltos) for r in documents.document_chain_roots(headers).collect()} == {
+        1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (4, 0), 5: (None, None), 6: (None, None), 7: (None, None), 8: (None, None),
+    }
+
+
+def _line(id_, document, quantity=1, price=10, **more):
+    return dict(id=id_, id_cot_cotizacion=document, id_cot_item=5, cantidad=D(quantity), cantidad_und=D(quantity), renglon=1,
+                precio_cotizado=D(price), porcentaje_iva=D(12), fecha_tran=dt.datetime(2022, 1, 5), **more)
+
+
+def test_pending_work_of_an_order_and_its_sub_orders(spark):
+    at = dt.datetime(2022, 1, 5)
+    headers = table(spark, "doc_headers", [
+        _header(1, 46, at, at), _header(2, 2, at, at, id_cot_cotizacion_sig=1), _header(3, 2, at, at, id_cot_cotizacion_sig=2),
+        _header(4, 1, at, at, id_cot_cotizacion_sig=1), _header(5, 46, at, at),
+    ])
+    doc_lines = table(spark, "doc_lines", [
+        _line(10, 1, 2, facturar_a="C"), _line(10, 1, 2, facturar_a="C"),  # extracted twice
+        _line(11, 1, 1, facturar_a="C"),  # billed by line 40
+        _line(12, 1, 1),  # for nobody
+        _line(20, 2, 3, -10, facturar_a="S"),
+        _line(30, 3, 9, facturar_a="C"),  # a sub-order of the sub-order
+        _line(40, 4, 1, facturar_a="C", id_componenteprincipalest=11),
+    ])
+    rows = lines.pending_work_by_order(headers, doc_lines).collect()
+    assert {r[0]: tuple(r)[1:] for r in rows} == {1: (D(20), D("22.4"), D(30), D("-33.6")), 5: (0, 0, 0, 0)}
+
+
+def test_warranty_lines_are_traced_to_their_orders(spark):
+    at = dt.datetime(2022, 1, 5)
+    headers = table(spark, "doc_headers", [
+        _header(1, 46, at, at), _header(2, 2, at, at, id_cot_cotizacion_sig=1), _header(3, 2, at, at, id_cot_cotizacion_sig=98),
+        _header(4, 46, at, at, idv=77), _header(50, 1, at, at, id_cot_cotizacion_sig=1), _header(51, 1, at, at, id_cot_cotizacion_sig=98),
+        _header(52, 1, at, at, id_cot_cotizacion_sig=4), _header(53, 1, at, at, id_cot_cotizacion_sig=1),
+    ])
+    work = dict(tipo_operacion="MANO DE OBRA")
+    doc_lines = table(spark, "doc_lines", [
+        _line(10, 1, 2, **work), _line(11, 1, 1, **work), _line(12, 1, 1), _line(13, 1, 1, id_cot_tipo_tran=46, **work),
+        _line(20, 2, 1, **work), _line(30, 3, 1, **work), _line(40, 4, 1, **work),
+        _line(60, 53, -1, id_cot_cotizacion_item_dev=10), _line(61, 53, -1, id_cot_cotizacion_item_dev=11),
+        *(_line(500 + i, 50, id_componenteprincipalest=named) for i, named in enumerate([10, 11, 12, 13, 20, 40, None])),
+        _line(510, 51, id_componenteprincipalest=30), _line(520, 52, id_componenteprincipalest=40),
+        _line(530, 53, id_componenteprincipalest=10),  # not a listed invoice
+    ])
+    listed = table(spark, "warranty_invoices", [dict(id_factura=i) for i in (50, 50, 51, 52, None)])
+    assert sorted(map(tuple, lines.warranty_lineage(listed, headers, doc_lines).collect())) == [
+        (50, 500, 10, 1, 1),  # half of it returned
+        (50, 504, 20, 1, 1),  # by way of a sub-order
+        (51, 510, 30, None, 98),  # the order is missing
+        (52, 520, 40, 77, 4),  # names another original order
+    ]

@@ -49,5 +49,8 @@ def utf8(column: str) -> Column:
 
 
 def row_hash(documents: DataFrame) -> Column:
-    """A hash of all columns; equal rows have equal hashes."""
-    return F.xxhash64(*(F.col(f"`{c}`") for c in documents.columns))
+    """A hash of all columns; equal rows have equal hashes.
+
+    Spark's hash passes over nulls, so which columns are null is hashed as well."""
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    return F.xxhash64(*columns, *(c.isNull() for c in columns))

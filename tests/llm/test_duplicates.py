@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from postventa.llm import chats, lines, simhash
+from postventa.llm.texts import row_hash
 
 SCHEMA = "doc_id long, text string"
 
@@ -152,3 +153,9 @@ def test_long_conversations_are_compared_across_runs(spark):
     got = chats.render_conversations(table).collect()
     assert {r.conv_id for r in got} == {7}
     assert sorted((r.part, r.turns) for r in got) == [(p, chats.PART_TURNS) for p in range(25)]
+
+
+def test_rows_that_differ_in_where_a_null_stands_have_different_hashes(spark):
+    rows = spark.createDataFrame([(1, "en", None), (1, None, "en"), (1, "en", None)], "doc_id long, lang string, source string")
+    hashes = [r[0] for r in rows.select(row_hash(rows)).collect()]
+    assert hashes[0] == hashes[2] != hashes[1]

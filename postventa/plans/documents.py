@@ -233,10 +233,10 @@ def stay_time_quantiles(headers: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def workshop_backlog(headers: DataFrame, branches: DataFrame, as_of: dt.datetime = DEFAULT_BACKLOG_AT) -> DataFrame:
-    """Vehicles in the workshop at ``as_of`` per branch: count, oldest opening,
+def workshop_backlog(headers: DataFrame, branches: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Vehicles in the workshop at ``as_of`` (now unless given) per branch: count, oldest opening,
     mean age in days and how many are past their promised date."""
-    at = ntz_literal(as_of)
+    at = ntz_literal(as_of or dt.datetime.now())
     open_orders = _work_orders(headers).filter(
         not_voided()
         & (F.col("fecha") <= at)
@@ -267,12 +267,13 @@ def first_invoice_dates(headers: DataFrame) -> DataFrame:
     )
 
 
-def cycle_times(headers: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def cycle_times(headers: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Hours and days between a work order's milestones. Hours count hour
-    boundaries crossed, days count midnights; open orders run to ``as_of``."""
+    boundaries crossed, days count midnights; open orders run to
+    ``as_of``, now unless given."""
     orders = current_headers(headers).filter(F.col("sw") == WORK_ORDER)
     joined = orders.join(first_invoice_dates(headers), "id", "left")
-    end = F.coalesce(F.col("fecha_cambio_status_final"), ntz_literal(as_of))
+    end = F.coalesce(F.col("fecha_cambio_status_final"), ntz_literal(as_of or dt.datetime.now()))
     return joined.select(
         F.col("id").alias("id_orden"),
         F.coalesce(hours_between("fecha", "fecha_envio_ase"), F.lit(0).cast("bigint")).alias("h_cotizacion"),
@@ -472,18 +473,19 @@ def billing_restatement(headers: DataFrame) -> DataFrame:
 AGE_BANDS = {"dias_0_30": (0, 30), "dias_31_60": (31, 60), "dias_61_90": (61, 90), "dias_91_mas": (91, None)}
 
 
-def receivables_ageing(headers: DataFrame, parties: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """What each payer owes at ``as_of`` on invoices dated before it, by age of the
+def receivables_ageing(headers: DataFrame, parties: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """What each payer owes at ``as_of`` (now unless given) on invoices dated before it, by age of the
     invoice, less the payer's open credit notes. Settled documents don't count."""
+    at = ntz_literal(as_of or dt.datetime.now())
     saldo = F.col("total_total") - F.coalesce(F.col("valor_aplicado"), F.lit(0))
     open_documents = (
         valid_billing_headers(headers)
-        .filter(F.col("fecha") < ntz_literal(as_of))
+        .filter(F.col("fecha") < at)
         .select(F.col("id_cot_cliente").alias("id_cliente"), "sw", "fecha", saldo.cast("decimal(17,4)").alias("saldo"))
         .filter(F.col("saldo") != 0)
     )
     invoice = F.col("sw") == INVOICE
-    age = days_between("fecha", ntz_literal(as_of))
+    age = days_between("fecha", at)
 
     def total(condition: Column, amount: Column) -> Column:
         return F.sum(F.when(condition, amount).otherwise(F.lit(0))).cast("decimal(27,4)")

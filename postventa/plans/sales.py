@@ -57,9 +57,9 @@ def in_zones(zones: Sequence[str]):
     return normalized_code("zona").isin(_check_zones(zones))
 
 
-def month_bounds(as_of: dt.date) -> tuple[dt.date, dt.date]:
-    """First and last day of ``as_of``'s calendar month."""
-    first = as_of.replace(day=1)
+def month_bounds(as_of: dt.date | None) -> tuple[dt.date, dt.date]:
+    """First and last day of ``as_of``'s calendar month, the present one unless given."""
+    first = (as_of or dt.date.today()).replace(day=1)
     nxt = (first + dt.timedelta(days=32)).replace(day=1)
     return first, nxt - dt.timedelta(days=1)
 
@@ -197,7 +197,7 @@ def _workshop_matrix(rows: DataFrame, name: str) -> DataFrame:
     return out.select("grouping_id", *WORKSHOP_ROWS, WORKSHOP_COLUMN, F.col(name).cast("bigint"))
 
 
-def workshop_units(feed: DataFrame, zone: str = ZONES[0], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def workshop_units(feed: DataFrame, zone: str = ZONES[0], as_of: dt.date | None = None) -> DataFrame:
     """Workshop units (openings less cancellations) of ``as_of``'s month for one zone,
     by order type > vehicle line, across make, with all subtotals."""
     first, last = month_bounds(as_of)
@@ -273,7 +273,7 @@ def _workshop_section(long: DataFrame, measure: str) -> DataFrame:
 
 
 def aftersales_daily(
-    parts: DataFrame, workshop: DataFrame, zone: str = ZONES[0], as_of: dt.date = DEFAULT_AS_OF
+    parts: DataFrame, workshop: DataFrame, zone: str = ZONES[0], as_of: dt.date | None = None
 ) -> DataFrame:
     """The month's parts matrix and workshop-units matrix for one zone, stacked,
     each row headed by the month's first and last day."""

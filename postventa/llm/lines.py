@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from postventa.llm.texts import read, row_hash
 from postventa.session import stored
 
-# Shorter lines are layout, list items or common phrases and always stay.
-LEAST_WORDS = 5
+# Shorter lines are layout, such as brackets and rulers, and stay in their documents.
+LEAST_CHARACTERS = 10
 # From this length on one word is at most a tenth of the line.
 LEAST_WORDS_FOR_EDITS = 10
 LINES_PER_DOCUMENT = Decimal(10**10)
@@ -34,16 +34,17 @@ NO_ID = Decimal(10**19)
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """One row per line of at least ``LEAST_WORDS`` words: ``row`` (hash of the
-    document's row), ``place`` (a number that orders lines by document and position),
-    ``line`` and ``n`` (words)."""
+    """One row per line that isn't blank: ``row`` (hash of the document's row),
+    ``place`` (a number that orders lines by document and position), ``line`` and
+    ``n`` (words)."""
     number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(NO_ID))
     first = (number * LINES_PER_DOCUMENT).cast("decimal(32,0)")
     split = documents.select(
         row_hash(documents).alias("row"), first.alias("first"), F.posexplode(F.split("text", "\n")).alias("at", "line")
     )
     place = (F.col("first") + F.col("at")).cast("decimal(32,0)")
-    return split.select("row", place.alias("place"), "line", word_count(F.col("line")).alias("n")).filter(F.col("n") >= LEAST_WORDS)
+    filled = split.filter(F.col("line").rlike(r"\S"))
+    return filled.select("row", place.alias("place"), "line", word_count(F.col("line")).alias("n"))
 
 
 def word_count(line: Column) -> Column:
@@ -184,12 +185,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` without repeated lines; a document left without any text goes."""
+def drop_repeated_lines(documents: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
+    """``documents`` without repeated lines of ``least_characters`` or more; a document
+    left without any text goes."""
     drops = repeated_lines(documents).groupBy("row").agg(F.collect_set("line_no").alias("__drop"))
     marked = documents.withColumn("__row", row_hash(documents)).join(drops.withColumnRenamed("row", "__row"), "__row", "left")
     lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), F.col("__drop"))
+    dropped = F.filter("__drop", lambda at: F.char_length(F.get(lines, at.cast("int"))) >= least_characters)
+    kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), dropped)
     rest = F.array_join(F.transform(kept, lambda at: F.get(lines, at.cast("int"))), "\n")
     text = F.when(F.col("__drop").isNull(), F.col("text")).otherwise(rest)
     cut = marked.withColumn("text", text).filter(F.col("__drop").isNull() | F.col("text").rlike(r"\S"))

@@ -96,7 +96,7 @@ def test_repeated_lines_match_all_pairs(spark):
         documents.append((i, "\n".join(text)))
     found = lines.repeated_lines(spark.createDataFrame(documents, SCHEMA)).collect()
     places = [(i, k, line.split(" ")) for i, text in documents for k, line in enumerate(text.split("\n"))]
-    places = [p for p in places if len(p[2]) >= lines.LEAST_WORDS]
+    places = [p for p in places if any(p[2])]
     first: dict[tuple, tuple] = {}
     for i, k, words in places:
         first.setdefault(tuple(words), (i, k))
@@ -108,6 +108,16 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {(r.doc_id, r.line_no, r.original_doc_id, r.original_line_no, r.exact) for r in found} == want
 
 
+def test_exact_repeats_are_found_whatever_the_length(spark):
+    text = "All rights reserved.\n \t\n\n}\n東京は日本の首都です。\na\tb\tc"
+    found = lines.repeated_lines(spark.createDataFrame([(1, text), (2, text)], SCHEMA)).collect()
+    assert {(r.doc_id, r.line_no, r.original_doc_id, r.original_line_no, r.exact) for r in found} == {
+        (2, at, 1, at, True) for at in (0, 3, 4, 5)
+    }
+    kept = lines.drop_repeated_lines(spark.createDataFrame([(1, text), (2, text)], SCHEMA))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: text, 2: " \t\n\n}\na\tb\tc"}
+
+
 def test_documents_lose_repeated_lines_only(spark):
     common = "this line stands in several documents"
     rows = [

@@ -1,18 +1,25 @@
-"""Removing lines that repeat an earlier line, exactly or but for one word.
+"""Removing lines that repeat an earlier line, exactly or nearly.
 
 Words are what stands between single spaces. A line goes if an earlier one
-(smaller document id, then position) has the same words, or lies within one edit:
-a word replaced, added or left out. Only DataFrame functions are used.
-
-Near copies are joined on deletion neighbourhoods. A line emits one hashed key for
-each word left out; lines that differ in the word at one position share that key,
-and a line with a word more shares one with the whole shorter line. Every key then
-only needs its earliest line, so a popular key never forms pairs, and candidates
-are verified word by word.
-
-Leaving out every word of every line would multiply the corpus. One edit leaves the
-first or the last words of a line as they were, so these are compared first, and
-only lines that share them with a different line emit the full neighbourhood.
+(smaller document id, then position) is the same, or lies within a tenth of the
+longer line's words, and one word at least. Each word replaced, added or left out
+counts. Lines under ``LEAST_WORDS`` words are only compared exactly. Only DataFrame
+functions are used.
+
+Where the bound is one word, near copies are joined on deletion neighbourhoods. A
+line emits one hashed key for each word left out; lines that differ in the word at
+one position share that key, and a line with a word more shares one with the whole
+shorter line. Every key then only needs its earliest line, so a popular key never
+forms pairs, and candidates are verified word by word. One edit leaves the first or
+the last words of a line as they were, so these are compared first, and only lines
+that share them with a different line emit the full neighbourhood.
+
+Longer lines are joined on short passages. So few edits always leave ``RUN`` words in
+a row as they were, wherever they have moved to. Of the passages of ``RUN`` - 2 words
+in every such run, a line emits the one with the smallest hash, which is the same in
+both lines. Near copies share so many of these that a line can leave out its most
+common ones. The distance of the whole lines is then compared, first with the earliest
+line of each passage and, where that is no near copy, with the lines after it.
 """
 
 from __future__ import annotations
@@ -27,8 +34,12 @@ from postventa.session import stored
 
 # Shorter lines are layout, such as brackets and rulers, and stay in their documents.
 LEAST_CHARACTERS = 10
-# From this length on one word is at most a tenth of the line.
-LEAST_WORDS_FOR_EDITS = 10
+# Shorter lines have no near copies, as one word is much of what they say.
+LEAST_WORDS = 5
+# From this length on a tenth of the line is more than one word.
+LONG = 20
+# Words in a row that the edits of a long line always leave somewhere.
+RUN = 6
 LINES_PER_DOCUMENT = Decimal(10**10)
 NO_ID = Decimal(10**19)
 
@@ -116,19 +127,23 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """First occurrences that lie one edit from an earlier line: ``row``, ``place`` and
-    ``original``, the place of the earliest such line."""
-    long_lines = lines.filter(F.col("n") >= LEAST_WORDS_FOR_EDITS)
-    ends = long_lines.select(F.xxhash64("line").alias("line_id"), F.explode(line_ends(F.col("line"), F.col("n"))).alias("end"))
-    shared = ends.groupBy("end").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
-    similar = ends.join(shared, "end", "left_semi").select("line_id").distinct()
+def in_order(lines: DataFrame, firsts: DataFrame, similar: DataFrame) -> DataFrame:
+    """First occurrences of the lines ``similar`` (``line_id``), with a ``rank`` that
+    follows their places."""
     places = firsts.join(similar, "line_id", "left_semi").select("line_id", F.col("original").alias("place"))
-    found = long_lines.select("row", "place", "line").join(places, "place").filter(F.xxhash64("line") == F.col("line_id"))
+    found = lines.select("row", "place", "line", "n").join(places, "place").filter(F.xxhash64("line") == F.col("line_id"))
     # Ids given out after a sort follow its order, and are shorter than places.
-    in_order = found.select("row", "place", "line").dropDuplicates(["place"]).orderBy("place")
-    candidates = stored(in_order.withColumn("rank", F.monotonically_increasing_id()))
-    candidates = candidates.withColumn("words", F.split("line", " ")).drop("line").withColumn("n", F.size("words"))
+    return found.dropDuplicates(["place"]).orderBy("place").withColumn("rank", F.monotonically_increasing_id())
+
+
+def copies_but_for_a_word(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """First occurrences under ``LONG`` words that lie one edit from an earlier line:
+    ``row``, ``place`` and ``original``, the place of the earliest such line."""
+    short = lines.filter(F.col("n").between(LEAST_WORDS, LONG - 1))
+    ends = short.select(F.xxhash64("line").alias("line_id"), F.explode(line_ends(F.col("line"), F.col("n"))).alias("end"))
+    shared = ends.groupBy("end").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
+    similar = ends.join(shared, "end", "left_semi").select("line_id").distinct()
+    candidates = stored(in_order(short, firsts, similar)).withColumn("words", F.split("line", " ")).drop("line")
 
     keys = neighbourhood(candidates)
     earliest = keys.groupBy("key").agg(
@@ -151,6 +166,114 @@ def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return verified.groupBy("row", "place").agg(F.min("original").alias("original"))
 
 
+def passages(lines: DataFrame) -> DataFrame:
+    """The passages that each line emits: ``line_id``, ``key``, ``at``, ``weight`` (runs
+    that chose the passage there) and ``least``.
+
+    An edit touches ``RUN`` runs at most, so the passages that a line shares with a
+    near copy weigh ``least`` or more."""
+
+    def next_to(column: str, step: int, both) -> Column:
+        left = F.size(column) - step
+        return F.zip_with(F.slice(column, 1, left), F.slice(column, 1 + step, left), lambda a, b: both(a, b))
+
+    runs = (
+        lines.select(F.xxhash64("line").alias("line_id"), "n", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("h"))
+        .withColumn("h", next_to("h", 1, F.xxhash64))
+        .withColumn("h", next_to("h", 2, F.xxhash64))
+        .withColumn("h", next_to("h", 1, F.least))
+        .withColumn("h", next_to("h", 1, F.least))
+    )
+
+    def chosen(key: Column, at: Column) -> Column:
+        before = [F.get("h", at - step).eqNullSafe(key) for step in (1, 2)]
+        weight = F.when(~before[0], 1).when(~before[1], 2).otherwise(3)
+        return F.when(~F.get("h", at + 1).eqNullSafe(key), F.struct(key.alias("key"), at.alias("at"), weight.alias("weight")))
+
+    emitted = runs.select("line_id", "n", F.array_compact(F.transform("h", chosen)).alias("emitted"))
+    weight = F.aggregate("emitted", F.lit(0), lambda done, p: done + p["weight"])
+    # The longer of two near copies may have a ninth more words than this one.
+    least = weight - F.floor(F.col("n") / 9).cast("int") * RUN
+    # No line is without passages. For a plain inline the optimizer would test that in a
+    # filter that repeats all of the above many times over.
+    return emitted.withColumn("least", least).select("line_id", "least", F.inline_outer("emitted"))
+
+
+def rare_passages(emitted: DataFrame) -> DataFrame:
+    """``line_id`` and ``key`` of the passages by which each line finds its near copies.
+
+    The rarest passage that two near copies share has, together with the more common
+    ones, at least the weight ``least`` in both."""
+    common = emitted.groupBy("key").agg(
+        F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.count(F.lit(1)).alias("members")
+    )
+    shared = emitted.join(common.filter("a < b").select("key", "members"), "key")
+    passage = F.struct("members", "key", "at", "weight")
+    by_line = shared.groupBy("line_id", "least").agg(F.sort_array(F.collect_set(passage), asc=False).alias("found"))
+    start = F.struct(F.lit(0).alias("weight"), F.lit(None).cast("long").alias("members"), F.lit(None).cast("long").alias("key"))
+
+    def add(done: Column, p: Column) -> Column:
+        further = F.struct((done["weight"] + p["weight"]).alias("weight"), p["members"].alias("members"), p["key"].alias("key"))
+        return F.when(done["members"].isNull() | (done["weight"] < F.col("least")), further).otherwise(done)
+
+    reached = by_line.withColumn("last", F.aggregate("found", start, add)).filter(F.col("last.weight") >= F.col("least"))
+    rare = reached.select("line_id", "last", F.inline("found"))
+    return rare.filter(F.struct("members", "key") <= F.struct("last.members", "last.key")).select("line_id", "key").distinct()
+
+
+def as_characters(words: Column) -> Column:
+    """A text with two characters for each word, from 36 bits of its hash.
+
+    Texts of this kind are twice as many edits apart as the words."""
+    free, fixed = 0x003F3F3F003F3F3F, 0xF1808080F2808080 - (1 << 64)
+    codes = F.transform(words, lambda w: F.hex(F.xxhash64(w).bitwiseAND(F.lit(free)).bitwiseOR(F.lit(fixed))))
+    return F.unhex(F.array_join(codes, "")).cast("string")
+
+
+def copies_of_long_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """First occurrences that lie within a tenth of their words of an earlier line, the
+    longer having ``LONG`` words or more; columns as in ``copies_but_for_a_word``."""
+    long_lines = stored(lines.filter(F.col("n") >= LONG - LONG // 10))
+    rare = stored(rare_passages(stored(passages(long_lines))))
+    candidates = stored(
+        in_order(long_lines, firsts, rare.select("line_id").distinct())
+        .withColumn("coded", as_characters(F.split("line", " ")))
+        .drop("line")
+    )
+    keys = stored(rare.join(candidates.select("line_id", "rank", "n"), "line_id").drop("line_id"))
+    earlier_lines = candidates.select(F.col("rank").alias("earlier"), F.col("n").alias("m"), F.col("coded").alias("other"))
+
+    longer = F.greatest("n", "m")
+    bound = F.floor(longer / 10).cast("int")
+    comparable = (longer >= LONG) & (F.abs(F.col("n") - F.col("m")) <= bound)
+
+    def near(pairs: DataFrame) -> DataFrame:
+        compared = candidates.select("rank", "n", "coded").join(pairs.distinct(), "rank").join(earlier_lines, "earlier")
+        distance = F.call_function("levenshtein", F.col("coded"), F.col("other"), 2 * bound)
+        return stored(compared.filter(comparable).filter(distance >= 0).select("rank", "earlier"))
+
+    earliest = keys.groupBy("key").agg(F.min("rank").alias("earlier"), F.count(F.lit(1)).alias("members"))
+    led = keys.join(earliest.filter("members > 1").drop("members"), "key").filter("earlier < rank")
+    found = near(led.select("rank", "earlier"))
+    # What is left to compare lies between a passage's earliest line and the original known so far.
+    known = found.groupBy("rank").agg(F.min("earlier").alias("known"))
+    open_keys = led.join(known, "rank", "left").withColumn("until", F.coalesce("known", "rank")).filter("earlier < until")
+    members = keys.select("key", F.col("rank").alias("between"), F.col("n").alias("m"))
+    further = open_keys.join(members, "key").filter((F.col("between") > F.col("earlier")) & (F.col("between") < F.col("until")) & comparable)
+    found = found.union(near(further.select("rank", F.col("between").alias("earlier"))))
+
+    first = found.groupBy("rank").agg(F.min("earlier").alias("earlier"))
+    originals = candidates.select(F.col("rank").alias("earlier"), F.col("place").alias("original"))
+    return candidates.join(first, "rank").join(originals, "earlier").select("row", "place", "original")
+
+
+def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """First occurrences that are near copies of an earlier line: ``row``, ``place`` and
+    ``original``, the place of the earliest such line."""
+    both = copies_but_for_a_word(lines, firsts).union(copies_of_long_lines(lines, firsts))
+    return both.groupBy("row", "place").agg(F.min("original").alias("original"))
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines that repeat an earlier one, each as ``row`` (hash of the document's row),
     ``doc_id``, ``line_no`` from 0, ``original_doc_id``, ``original_line_no`` and ``exact``.

@@ -73,12 +73,18 @@ def test_one_row_per_group_stays_with_all_columns(spark):
     assert simhash.keep_one_per_group(table.limit(0)).count() == 0
 
 
-def one_edit(a: list[str], b: list[str]) -> bool:
-    if len(a) < len(b):
-        a, b = b, a
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
-    return any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
+def edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def near(a: list[str], b: list[str]) -> bool:
+    bound = max(1, max(len(a), len(b)) // 10)
+    return abs(len(a) - len(b)) <= bound and edits(a, b) <= bound
 
 
 def test_repeated_lines_match_all_pairs(spark):
@@ -101,13 +107,33 @@ def test_repeated_lines_match_all_pairs(spark):
     for i, k, words in places:
         first.setdefault(tuple(words), (i, k))
     want = {(i, k, *first[tuple(w)], True) for i, k, w in places if first[tuple(w)] != (i, k)}
-    long_lines = [(place, list(w)) for w, place in first.items() if len(w) >= lines.LEAST_WORDS_FOR_EDITS]
-    for place, words in long_lines:
-        near = [p for p, w in long_lines if p < place and one_edit(w, words)]
-        want |= {(*place, *min(near), False)} if near else set()
+    want |= near_copies(first)
     assert {(r.doc_id, r.line_no, r.original_doc_id, r.original_line_no, r.exact) for r in found} == want
 
 
+def near_copies(first: dict[tuple, tuple]) -> set[tuple]:
+    compared = [(place, list(w)) for w, place in first.items() if len(w) >= 5]
+    originals = {place: [p for p, w in compared if p < place and near(w, words)] for place, words in compared}
+    return {(*place, *min(found), False) for place, found in originals.items() if found}
+
+
+def test_longer_lines_may_differ_in_more_words(spark):
+    rng = random.Random(3)
+    base = [[f"w{rng.randint(0, 40)}" for _ in range(n)] for n in (6, 9, 18, 19, 20, 21, 29, 30, 45, 80, 133) for _ in range(2)]
+    documents = []
+    for i in range(200):
+        words = list(rng.choice(base))
+        for _ in range(rng.randint(0, len(words) // 9 + 1)):
+            at, change = rng.randrange(len(words)), rng.randint(0, 2)
+            words[at : at + (change > 0)] = [f"w{rng.randint(0, 40)}"] if change < 2 else []
+        documents.append((i, " ".join(words)))
+    first: dict[tuple, tuple] = {}
+    for i, text in documents:
+        first.setdefault(tuple(text.split(" ")), (i, 0))
+    found = lines.repeated_lines(spark.createDataFrame(documents, SCHEMA)).filter("not exact").collect()
+    assert {(r.doc_id, r.line_no, r.original_doc_id, r.original_line_no, r.exact) for r in found} == near_copies(first)
+
+
 def test_exact_repeats_are_found_whatever_the_length(spark):
     text = "All rights reserved.\n \t\n\n}\n東京は日本の首都です。\na\tb\tc"
     found = lines.repeated_lines(spark.createDataFrame([(1, text), (2, text)], SCHEMA)).collect()

@@ -41,6 +41,9 @@ LONG = 20
 # Words in a row that the edits of a long line always leave somewhere.
 RUN = 6
 LINES_PER_DOCUMENT = Decimal(10**10)
+# Tells apart documents that share an id.
+TIES = Decimal(10**8)
+# Documents without an id are numbered from here on, by the hash of their row.
 NO_ID = Decimal(10**19)
 
 
@@ -48,12 +51,14 @@ def document_lines(documents: DataFrame) -> DataFrame:
     """One row per line that isn't blank: ``row`` (hash of the document's row),
     ``place`` (a number that orders lines by document and position), ``line`` and
     ``n`` (words)."""
-    number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(NO_ID))
-    first = (number * LINES_PER_DOCUMENT).cast("decimal(32,0)")
+    row = row_hash(documents)
+    unnumbered = row.cast("decimal(20,0)") + F.lit(NO_ID + 2**63)
+    number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), unnumbered.cast("decimal(20,0)"))
+    first = ((number * TIES + F.pmod(row, F.lit(int(TIES)))) * LINES_PER_DOCUMENT).cast("decimal(38,0)")
     split = documents.select(
-        row_hash(documents).alias("row"), first.alias("first"), F.posexplode(F.split("text", "\n")).alias("at", "line")
+        row.alias("row"), first.alias("first"), F.posexplode(F.split("text", "\n")).alias("at", "line")
     )
-    place = (F.col("first") + F.col("at")).cast("decimal(32,0)")
+    place = (F.col("first") + F.col("at")).cast("decimal(38,0)")
     filled = split.filter(F.col("line").rlike(r"\S"))
     return filled.select("row", place.alias("place"), "line", word_count(F.col("line")).alias("n"))
 
@@ -279,8 +284,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     ``doc_id``, ``line_no`` from 0, ``original_doc_id``, ``original_line_no`` and ``exact``.
 
     Null and empty texts have no lines. Documents without an id come after all
-    others, and rows with the same id count as one document: what stands at the same
-    place in both isn't a repeat. A line may repeat one that is itself removed.
+    others. Different rows are different documents, also with the same id or none; equal
+    rows count as one. A line may repeat one that is itself removed.
     """
     lines = document_lines(documents)
     placed = lines.select("row", "place", F.xxhash64("line").alias("line_id"))
@@ -292,8 +297,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
     def document(place: str) -> Column:
-        number = F.floor(F.col(place) / LINES_PER_DOCUMENT)
-        return F.when(number != F.lit(NO_ID), number).cast("long")
+        lines_per_id = F.lit(TIES * LINES_PER_DOCUMENT)
+        number = (F.col(place) - F.pmod(F.col(place), lines_per_id)) / lines_per_id
+        return F.when(number < F.lit(NO_ID), number).cast("long")
 
     def position(place: str) -> Column:
         return F.pmod(F.col(place), LINES_PER_DOCUMENT).cast("long")

@@ -144,6 +144,14 @@ def test_exact_repeats_are_found_whatever_the_length(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: text, 2: " \t\n\n}\na\tb\tc"}
 
 
+def test_different_rows_with_one_id_or_none_are_different_documents(spark):
+    line = "a line that stands in each of them"
+    rows = [(i, f"{line}\nonly in row {k} of {i}") for i in (None, -7, 2**63 - 1) for k in range(3)]
+    found = lines.repeated_lines(spark.createDataFrame(rows, SCHEMA)).filter("exact").collect()
+    ids = sorted((r.doc_id is None, r.doc_id or 0, r.line_no, r.original_doc_id, r.original_line_no) for r in found)
+    assert ids == [(False, -7, 0, -7, 0)] * 2 + [(False, 2**63 - 1, 0, -7, 0)] * 3 + [(True, 0, 0, -7, 0)] * 3
+
+
 def test_documents_lose_repeated_lines_only(spark):
     common = "this line stands in several documents"
     rows = [

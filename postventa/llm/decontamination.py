@@ -41,7 +41,7 @@ def words_of(text: bytes) -> list[bytes]:
 class PassageIndex:
     """Suffix automaton over the words of test items."""
 
-    def __init__(self, items: Iterable[tuple[str, bytes]], window: int = WINDOW):
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int = WINDOW):
         self.window = window
         self.numbers: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -58,15 +58,16 @@ class PassageIndex:
         self.windows: dict[int, set[str]] = defaultdict(set)
         self.short_items: dict[int, set[str]] = defaultdict(set)
         for item, words in texts:
+            named = set() if item is None else {item}
             ids = np.array(words)
             self.pairs[self._slots(ids[:-1], ids[1:])] = True
             state = 0
             for at, word in enumerate(words, 1):
                 state = self.next[state][word]
                 if at >= window:
-                    self.windows[self._window_state(state)].add(item)
+                    self.windows[self._window_state(state)] |= named
             if len(words) < window:
-                self.short_items[state].add(item)
+                self.short_items[state] |= named
 
     def _extend(self, last: int, word: int) -> int:
         """Add ``word`` after the passage that ends in state ``last``."""
@@ -162,7 +163,7 @@ def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def item_passes(benchmark: DataFrame, words_per_pass: int) -> list[DataFrame]:
     """The test items in parts of about ``words_per_pass`` words."""
-    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
+    items = benchmark.filter(F.col("text").isNotNull()).select(
         F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text")
     )
     # A word takes two bytes at least, with the gap after it.
@@ -177,8 +178,8 @@ def benchmark_passages(
     """``documents`` with a struct column ``passages``: ``n_words``, ``hits`` (ranges
     of word positions, end exclusive) and ``items`` (ids of the items found).
 
-    A null or wordless text has no hits, and items without id, text or words are
-    left out. Items are sent to the tasks in parts of bounded size, each searched
+    A null or wordless text has no hits, and items without text or words are left out.
+    Items without an id are hit like others, but not listed. Items are sent to the tasks in parts of bounded size, each searched
     in a pass of its own, so a benchmark may have any size.
     """
     spark = documents.sparkSession

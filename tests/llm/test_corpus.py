@@ -54,7 +54,7 @@ def passages(text: str | None, items: dict, window: int = 10) -> tuple[int, int,
             for at in range(len(own) - size + 1):
                 if own[at : at + size] == of[start : start + size]:
                     hit |= set(range(at, at + size))
-                    found.add(str(item))
+                    found |= {str(item)} if item is not None else set()
     return len(own), len(hit), sorted(found)
 
 
@@ -66,7 +66,8 @@ def test_passages_match_all_windows(spark, words_per_pass):
     texts = [(i, some(rng.randint(0, 60))) for i in range(40)]
     texts += [(100 + i, f"Q7 {p.upper()}, and more. {some(5)}") for i, p in items.items()] + [(300, None), (301, ""), (302, "a zebra")]
     table = spark.createDataFrame(texts, "doc_id long, text string").withColumn("items", F.lit(0))
-    benchmark = spark.createDataFrame([*items.items(), (None, "a b"), (60, None)], "item_id long, text string")
+    items[None] = "a b"
+    benchmark = spark.createDataFrame([*items.items(), (60, None)], "item_id long, text string")
     found = decontamination.benchmark_passages(table, benchmark, words_per_pass=words_per_pass)
     got = found.select("doc_id", "passages", decontamination.count_hits(F.col("passages.hits")).alias("n_hit")).collect()
     assert {r.doc_id: (r.passages.n_words, r.n_hit, r.passages["items"]) for r in got} == {

@@ -6,8 +6,11 @@ the other columns stay in the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +57,49 @@ def row_hash(documents: DataFrame) -> Column:
     Spark's hash passes over nulls, so which columns are null is hashed as well."""
     columns = [F.col(f"`{c}`") for c in documents.columns]
     return F.xxhash64(*columns, *(c.isNull() for c in columns))
+
+
+BLANK, BREAK = 1, 2
+
+
+def word_kinds(blanks: bytes, breaks: bytes) -> np.ndarray:
+    """For each byte, whether it stands between words (``BLANK``), also ends a piece of
+    text (``BREAK``), or belongs to a word (0)."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[list(blanks)] = BLANK
+    kinds[list(breaks)] = BREAK
+    return kinds
+
+
+@dataclass
+class Words:
+    """The words of a text in order: the ``number`` of each in ``names``, the ``piece``
+    it is in, and where it begins and ends."""
+
+    names: pa.Array
+    number: np.ndarray
+    piece: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    @staticmethod
+    def of(text: bytes, kinds: np.ndarray) -> Words:
+        text = text.lower()  # of bytes: only A-Z change
+        kind = np.take(kinds, np.frombuffer(text, np.uint8))
+        edges = np.flatnonzero(np.diff(kind == 0, prepend=False, append=False)).astype(np.int32)
+        # Arrow sees words and the gaps between them in turn, without copying the text.
+        parts = max(len(edges) - 1, 0)
+        both = pa.Array.from_buffers(pa.binary(), parts, [None, pa.py_buffer(edges), pa.py_buffer(text)]).dictionary_encode()
+        start, end = edges[::2], edges[1::2]
+        piece = np.cumsum(kind == BREAK, dtype=np.int32)[start]
+        return Words(both.dictionary, both.indices.to_numpy()[::2], piece, start, end)
+
+
+def cut_at_breaks(text: bytes, kinds: np.ndarray, size: int) -> Iterator[bytes]:
+    """``text`` in parts of ``size`` bytes or a little more, each cut before a break."""
+    end = re.compile(b"[" + re.escape(bytes(np.flatnonzero(kinds == BREAK).tolist())) + b"]")
+    start = 0
+    while start + size < len(text) and (found := end.search(text, start + size)):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postventa.llm.texts import BREAK, Words, cut_at_breaks, read, utf8, word_kinds
+from postventa.llm.texts import Words, cut_at_breaks, read, utf8, word_kinds
 from postventa.session import stored
 
 LONGEST = 5
@@ -37,7 +37,8 @@ NO_LANGUAGE = "und"
 # The first words opened in one step are up to so many times as frequent as in the step before.
 WIDENING = 16
 BITS = 1 << 25
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 22
+ROW_BYTES = 1 << 12
 
 KINDS = word_kinds(blanks=b" \t", breaks=b".,;:!?\n\v\f\r")
 FACTOR = 0x9E3779B97F4A7C15
@@ -113,32 +114,35 @@ def hashes_of(language: str, names: list[bytes]) -> tuple[np.ndarray, np.uint64]
     return np.fromiter(map(word_hash, names), np.uint64, len(names)), np.uint64(word_hash(language.encode()) * FACTOR & MASK)
 
 
-def encoded(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The frequent words of the texts, which all later steps read instead of them.
-
-    Each row holds many texts of one ``lang``: their distinct words ``names`` and, in
-    order, the ``number`` of each word as 32 bits, with -1 for what separates phrases:
-    the end of a piece or rarer words."""
+def frequent_stretches(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """What all later steps read instead of the texts: ``lang`` and ``text``, with a line
+    for each stretch of two frequent words or more. Rows hold about ``ROW_BYTES``."""
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in texts_by_language(batches):
             words = Words.of(text, KINDS)
             hashes, base = hashes_of(language, words.names.to_pylist())
-            common = is_set(sent.value, base + hashes)
-            number = np.where(common, np.cumsum(common) - 1, -1)[words.number].astype(np.int32)
-            number = np.insert(number, np.flatnonzero(np.diff(words.piece)) + 1, -1)
-            padded = np.concatenate([[-1], number, [-1]]).astype(np.int32)
-            kept = padded[np.concatenate([[True], (padded[1:] >= 0) | (padded[:-1] >= 0)])]
-            names = words.names.filter(pa.array(common)).to_pylist()
-            columns = [pa.array([language]), pa.array([names], pa.list_(pa.binary())), pa.array([kept.tobytes()])]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "names", "number"])
-
-    result = stored(texts.mapInArrow(encode, "lang string, names array<binary>, number binary"))
+            common = is_set(sent.value, base + hashes)[words.number]
+            joined = common[:-1] & common[1:] & (words.piece[:-1] == words.piece[1:])
+            kept = np.flatnonzero(np.append(joined, False) | np.insert(joined, 0, False)) if len(common) else np.empty(0, np.int64)
+            if len(kept):
+                gaps = pa.array([b"\n", b" "]).take(pa.array(np.append(joined, False)[kept].astype(np.int8)))
+                lines = pc.binary_join_element_wise(words.names.take(pa.array(words.number[kept])), gaps, b"")
+                rows = pa.array(cut_at_breaks(lines.buffers()[2].to_pybytes(), KINDS, ROW_BYTES), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(rows)), rows], ["lang", "text"])
+
+    result = stored(texts.mapInArrow(shorten, "lang string, text binary"))
     sent.destroy()
     return result
 
 
+def in_order(words: Words) -> np.ndarray:
+    """Numbers of the words, with -1 between pieces and at both ends."""
+    number = np.insert(words.number, np.flatnonzero(np.diff(words.piece)) + 1, -1)
+    return np.concatenate([[-1], number, [-1]])
+
+
 def in_groups(number: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``start`` sorted so that equal phrases of ``size`` words are neighbours, and where
     each group begins."""
@@ -152,8 +156,10 @@ def in_groups(number: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndar
     return start[order], np.flatnonzero(np.diff(key[order], prepend=-1))
 
 
-def phrases_in(language: str, names: pa.Array, number: np.ndarray, opened: np.ndarray, needed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases to be counted in one row of encoded texts; see ``phrase_counts``."""
+def phrases_in(language: str, text: bytes, opened: np.ndarray, needed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases to be counted in ``text``; see ``phrase_counts``."""
+    words = Words.of(text, KINDS)
+    names, number = words.names, in_order(words)
     hashes, base = hashes_of(language, names.to_pylist())
     neighbour = np.append(hashes.view(np.int64), 0)  # the last one stands for -1
     factor = np.uint64(FACTOR)
@@ -182,21 +188,20 @@ def phrases_in(language: str, names: pa.Array, number: np.ndarray, opened: np.nd
         shorter = value
 
 
-def phrase_counts(texts: DataFrame, opened: np.ndarray, needed: np.ndarray, least: int) -> DataFrame:
-    """Phrases in encoded ``texts`` of ``least`` occurrences or more that lengthen an opened phrase by a
+def phrase_counts(stretches: DataFrame, opened: np.ndarray, needed: np.ndarray, least: int) -> DataFrame:
+    """Phrases of ``least`` occurrences or more that lengthen an opened phrase by a
     frequent word (``grown``) or are needed themselves.
 
     ``whole`` is false for a phrase that always has the same neighbour on one side: it
     is then part of a longer phrase that is as frequent."""
-    sent = texts.sparkSession.sparkContext.broadcast((opened, needed))
+    sent = stretches.sparkSession.sparkContext.broadcast((opened, needed))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, names, number in zip(batch.column("lang").to_pylist(), batch.column("names"), batch.column("number"), strict=True):
-                yield from phrases_in(language, names.values, np.frombuffer(number.as_buffer(), np.int32), *sent.value)
+        for language, text in texts_by_language(batches):
+            yield from phrases_in(language, text, *sent.value)
 
     sides = "before long, before_to long, after long, after_to long"
-    found = texts.mapInArrow(count, f"lang string, phrase string, size int, a long, grown boolean, {sides}")
+    found = stretches.mapInArrow(count, f"lang string, phrase string, size int, a long, grown boolean, {sides}")
     total = found.groupBy("lang", "phrase", "size").agg(
         F.sum("a").alias("a"),
         F.max("grown").alias("grown"),
@@ -264,7 +269,7 @@ def collocations(documents: DataFrame, best: int = BEST, least: int = LEAST_COUN
     totals = stored(all_words.groupBy("lang").agg(F.sum("a").alias("n")))
     words = stored(all_words.filter(F.col("a") >= least))
     most = words.agg(F.max("a")).first()[0] or 0
-    shortened = encoded(texts, bitmap(words))
+    stretches = frequent_stretches(texts, bitmap(words))
 
     nothing = words.limit(0).select("lang", "phrase", "a", F.lit(2).alias("size"), F.lit(True).alias("whole"))
     known, grown, needed = nothing, nothing, nothing
@@ -278,7 +283,7 @@ def collocations(documents: DataFrame, best: int = BEST, least: int = LEAST_COUN
         wanted = bitmap(needed.select("lang", "phrase"))
         low *= WIDENING
         if opened.any() or wanted.any():
-            found = phrase_counts(shortened, opened, wanted, least)
+            found = phrase_counts(stretches, opened, wanted, least)
             grown = found.filter(F.col("grown") & (F.col("size") < LONGEST))
             known = stored(known.unionByName(found.drop("grown")).dropDuplicates(["lang", "phrase"]))
             rests = cuts(found).filter(F.col("k") < F.col("size") - 1).select("lang", F.col("rest").alias("phrase")).distinct()

@@ -149,13 +149,15 @@ def telling_signs(training: DataFrame) -> list[str]:
     return [r.sign for r in chosen.orderBy(F.desc("deviation"), "sign").limit(SIGNS).select("sign").collect()]
 
 
-def fit_toxicity_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Learn from rows of ``text`` and ``toxic`` (0 or 1).
-
-    At most ``max_rows`` documents are used, those with the smallest hashes. Without toxic
-    ones among them, every text gets the same low score."""
-    usable = labelled.filter(F.col("toxic").isin(0, 1)).select(utf8("text").alias("text"), "toxic")
-    training = stored(usable.orderBy(F.xxhash64("text", "toxic")).limit(max_rows).repartition(32, "text"))
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+    """Learn from the ``text`` of documents and their labels ``toxic`` (0 or 1), joined by
+    ``doc_id``.
+
+    At most ``max_rows`` labels are used, those with the smallest hashes. Without both
+    labels among them, every text gets the same score."""
+    usable = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
+    training = stored(documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(sample), "doc_id"))
     signs = telling_signs(training)
     numbers = {sign: number for number, sign in enumerate(signs)}
 
@@ -221,9 +223,8 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
 
     A document without id counts as held out."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
-    documents = read(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    labels = read(spark, root, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(documents.filter(~F.col("held_out")).join(labels, "doc_id"))
-    judged = documents.select("doc_id", "held_out", toxicity(spark, model).alias("found"))
+    documents = read(spark, root, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(documents, read(spark, root, "labels").filter(~held_out))
+    judged = documents.select("doc_id", held_out.alias("held_out"), toxicity(spark, model).alias("found"))
     scored = judged.select("doc_id", "held_out", "found.score", "found.sentences")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "sentences")

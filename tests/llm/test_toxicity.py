@@ -36,9 +36,9 @@ def made_up_documents(rng: random.Random, number: int) -> list[tuple[int, str, i
 
 def test_the_blame_falls_on_the_sentence(spark):
     rows = made_up_documents(random.Random(5), 300)
-    odd = [(None, None, 1), (None, "", 0), (None, "?!", None), (None, "the train", 7)]
+    odd = [(900, None, 1), (901, "", 0), (902, "?!", None), (903, "the train", 7), (None, "the train", 1)]
     table = spark.createDataFrame(rows + odd, "doc_id long, text string, toxic int").withColumn("score", F.lit("x"))
-    model = toxicity.fit_toxicity_model(table)
+    model = toxicity.fit_toxicity_model(table, table)
     text = "Été: the train has left. It will be back, GRUMBLORISH one! Nobody knows"
     asked = spark.createDataFrame([(1, text), (2, "the train has left"), (3, None), (4, ""), (5, text)], "doc_id long, text string")
     found = {r.doc_id: r.p for r in asked.select("doc_id", toxicity.toxicity(spark, model).alias("p")).collect()}
@@ -69,6 +69,6 @@ def test_labels_of_one_kind_or_none(spark):
     rows = [(i, "some text here", 0) for i in range(9)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     for training in (table, table.withColumn("toxic", F.lit(1)), table.limit(0)):
-        model = toxicity.fit_toxicity_model(training)
+        model = toxicity.fit_toxicity_model(table, training)
         assert model.weights == {}
         assert 0 <= model.judge(pa.array([b"some text"])).field("score")[0].as_py() <= 1

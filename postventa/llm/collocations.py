@@ -23,9 +23,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from postventa.llm.texts import Words, cut_at_breaks, read, utf8, word_kinds
 from postventa.session import stored
@@ -45,15 +45,11 @@ FACTOR = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
 
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
-
-
 def phrase_bit(language: str, phrase: str) -> int:
     """Place of a phrase in the bitmaps."""
-    value = word_hash(language.encode())
+    value = xxh64_intdigest(language.encode())
     for word in phrase.split(" "):
-        value = (value * FACTOR + word_hash(word.encode())) & MASK
+        value = (value * FACTOR + xxh64_intdigest(word.encode())) & MASK
     return value >> 64 - BITS.bit_length() + 1
 
 
@@ -111,7 +107,7 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
 
 def hashes_of(language: str, names: list[bytes]) -> tuple[np.ndarray, np.uint64]:
     """Hashes of words, and what to add to them for phrases of one word."""
-    return np.fromiter(map(word_hash, names), np.uint64, len(names)), np.uint64(word_hash(language.encode()) * FACTOR & MASK)
+    return np.fromiter(map(xxh64_intdigest, names), np.uint64, len(names)), np.uint64(xxh64_intdigest(language.encode()) * FACTOR & MASK)
 
 
 def frequent_stretches(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -163,7 +159,8 @@ def phrases_in(language: str, text: bytes, opened: np.ndarray, needed: np.ndarra
     hashes, base = hashes_of(language, names.to_pylist())
     neighbour = np.append(hashes.view(np.int64), 0)  # the last one stands for -1
     factor = np.uint64(FACTOR)
-    start = np.flatnonzero(number >= 0)
+    begins = is_set(opened, base + hashes) | is_set(needed, base + hashes)
+    start = np.flatnonzero(np.append(begins, False)[number])
     shorter = base + hashes[number[start]]
     for size in range(2, LONGEST + 1):
         last = number[start + size - 1]
@@ -190,7 +187,8 @@ def phrases_in(language: str, text: bytes, opened: np.ndarray, needed: np.ndarra
 
 def phrase_counts(stretches: DataFrame, opened: np.ndarray, needed: np.ndarray, least: int) -> DataFrame:
     """Phrases of ``least`` occurrences or more that lengthen an opened phrase by a
-    frequent word (``grown``) or are needed themselves.
+    frequent word (``grown``) or are needed themselves. ``needed`` also has the first
+    words of all these phrases.
 
     ``whole`` is false for a phrase that always has the same neighbour on one side: it
     is then part of a longer phrase that is as frequent."""
@@ -272,7 +270,7 @@ def collocations(documents: DataFrame, best: int = BEST, least: int = LEAST_COUN
     stretches = frequent_stretches(texts, bitmap(words))
 
     nothing = words.limit(0).select("lang", "phrase", "a", F.lit(2).alias("size"), F.lit(True).alias("whole"))
-    known, grown, needed = nothing, nothing, nothing
+    known, grown, needed = nothing, nothing, nothing.select("lang", "phrase")
     settled = totals.select("lang", F.lit(0).cast("long").alias("reached"))
     low = least
     while True:
@@ -280,7 +278,8 @@ def collocations(documents: DataFrame, best: int = BEST, least: int = LEAST_COUN
         bound = F.expr("1000 * cast(n as decimal(20,0)) div a")
         first = words.filter((F.col("a") >= low) & (F.col("a") < low * WIDENING)).join(F.broadcast(totals), "lang").join(F.broadcast(settled), "lang")
         opened = bitmap(first.filter(bound >= F.col("reached")).select("lang", "phrase").union(grown.select("lang", "phrase")))
-        wanted = bitmap(needed.select("lang", "phrase"))
+        begun = grown.select("lang", "phrase").union(needed).select("lang", F.substring_index("phrase", " ", 1).alias("phrase"))
+        wanted = bitmap(needed.union(begun.distinct()))
         low *= WIDENING
         if opened.any() or wanted.any():
             found = phrase_counts(stretches, opened, wanted, least)

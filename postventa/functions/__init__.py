@@ -11,7 +11,6 @@ from postventa.functions.expressions import (
     normalized_vin,
     ntz_literal,
     on_days,
-    spanish_fold,
     spanish_text,
     text_after_dash,
     to_integer,
@@ -28,7 +27,6 @@ __all__ = [
     "normalized_vin",
     "ntz_literal",
     "on_days",
-    "spanish_fold",
     "spanish_text",
     "text_after_dash",
     "to_integer",

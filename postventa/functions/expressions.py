@@ -82,12 +82,6 @@ def spanish_text(c: str | Column) -> Column:
     return F.collate(_col(c), SPANISH_COLLATION)
 
 
-def spanish_fold(c: str | Column) -> Column:
-    """Fold text the way a case- and accent-insensitive Spanish collation compares it:
-    lower case, trailing blanks removed, accents on vowels dropped; ñ stays distinct."""
-    return F.translate(F.lower(F.rtrim(_col(c))), "áéíóúü", "aeiouu")
-
-
 def money_text(c: str | Column) -> Column:
     """Amount as display text: rounded half away from zero to 2 decimals, ',' between
     thousands groups, '.' before the decimals, leading '-' for negatives."""

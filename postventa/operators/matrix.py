@@ -125,14 +125,15 @@ def matrix_drill(
     grouping_id: str = "grouping_id",
 ) -> DataFrame:
     """Rows of a long matrix down to ``depth`` row levels, optionally only under the
-    parent whose leading row values equal ``path`` (a null path value matches null).
+    parent whose leading row values equal ``path`` (a null path value matches the group
+    of nulls, not the totals above it).
     Adds ``profundidad``, the row depth of each row."""
     if not 0 <= depth <= len(rows):
         raise ValueError(f"depth must be between 0 and {len(rows)}")
     if len(path) > len(rows):
         raise ValueError(f"path has more than {len(rows)} values")
     out = long.withColumn("profundidad", row_depth(rows, grouping_id))
-    cond = F.col("profundidad") <= depth
+    cond = F.col("profundidad").between(len(path), depth)
     for c, v in zip(rows, path):
         cond = cond & F.col(c).eqNullSafe(F.lit(v))
     return out.filter(cond)

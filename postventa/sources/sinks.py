@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,11 +25,13 @@ def replace_partitions(
     gone from the source doesn't keep its old ones.
 
     Rows are not shuffled by period first: a period holding a large share of them would
-    land in a single task. ``df`` is also read for its partition values, so a costly one
-    is best persisted by the caller."""
+    land in a single task. ``df`` is computed once; its partition values are noted while
+    it is written."""
     spark = df.sparkSession
-    filled = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(location)
+    written = Observation()
+    noted = df.observe(written, F.collect_set(F.struct(*partition_by)).alias("periods"))
+    noted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(location)
+    filled = {tuple(row) for row in written.get["periods"]}
     no_rows = spark.createDataFrame([], df.drop(*partition_by).schema)
     for period in sorted(set(periods) - filled):
         folder = "/".join(f"{name}={value}" for name, value in zip(partition_by, period, strict=True))

@@ -14,7 +14,6 @@ from postventa.functions import (
     money_text,
     ntz_literal,
     on_days,
-    spanish_fold,
     spanish_text,
     text_after_dash,
     to_integer,
@@ -59,12 +58,6 @@ def test_to_integer(spark):
     assert _one(spark, to_integer("c"), "c string", rows) == [7, 7, 250, None, None, None, None]
 
 
-def test_spanish_fold_keeps_enye(spark):
-    rows = [("Ramírez López ",), ("PEÑA",), ("PENA",)]
-    got = _one(spark, spanish_fold("c"), "c string", rows)
-    assert got == ["ramirez lopez", "peña", "pena"]
-
-
 def test_money_text(spark):
     rows = [("1234567.125",), ("-0.5",), ("0.004",), (None,)]
     got = _one(spark, money_text(F.col("c").cast("decimal(16,4)")), "c string", rows)

@@ -8,12 +8,12 @@ import os
 
 import pytest
 
-from postventa.plans import bodyshop, documents, ledger, lines, parties, sales, staff
+from postventa.plans import bodyshop, documents, history, ledger, lines, parties, sales, settlement, staff, workshop
 
 def _report_jobs():
     """Every report job of the plan modules (jobs that write tables excluded)."""
     found = []
-    for module in (bodyshop, documents, ledger, lines, parties, sales, staff):
+    for module in (bodyshop, documents, history, ledger, lines, parties, sales, settlement, staff, workshop):
         for name in sorted(dir(module)):
             fn = getattr(module, name)
             if name.endswith("_job") and callable(fn) and "location" not in inspect.signature(fn).parameters:

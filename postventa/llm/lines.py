@@ -14,12 +14,10 @@ forms pairs, and candidates are verified word by word. One edit leaves the first
 the last words of a line as they were, so these are compared first, and only lines
 that share them with a different line emit the full neighbourhood.
 
-Longer lines are joined on short passages. So few edits always leave ``RUN`` words in
-a row as they were, wherever they have moved to. Of the passages of ``RUN`` - 2 words
-in every such run, a line emits the one with the smallest hash, which is the same in
-both lines. Near copies share so many of these that a line can leave out its most
-common ones. The distance of the whole lines is then compared, first with the earliest
-line of each passage and, where that is no near copy, with the lines after it.
+Longer lines are joined on pairs of neighbouring words. A few edits leave most pairs as
+they were, so near copies share one of the first pairs if both put theirs in the same
+order. Lines that share one are compared as a whole, first with the earliest line that
+has the pair and, where that is no near copy, with the lines after it.
 """
 
 from __future__ import annotations
@@ -38,8 +36,8 @@ LEAST_CHARACTERS = 10
 LEAST_WORDS = 5
 # From this length on a tenth of the line is more than one word.
 LONG = 20
-# Words in a row that the edits of a long line always leave somewhere.
-RUN = 6
+# Rows of a few numbers that may be sent to every task.
+ROWS_TO_SEND = 2_000_000
 LINES_PER_DOCUMENT = Decimal(10**10)
 # Tells apart documents that share an id.
 TIES = Decimal(10**8)
@@ -135,7 +133,7 @@ def within_one_edit(a: Column, b: Column) -> Column:
 def in_order(lines: DataFrame, firsts: DataFrame, similar: DataFrame) -> DataFrame:
     """First occurrences of the lines ``similar`` (``line_id``), with a ``rank`` that
     follows their places."""
-    places = firsts.join(similar, "line_id", "left_semi").select("line_id", F.col("original").alias("place"))
+    places = sent_if_small(stored(firsts.join(sent_if_small(stored(similar)), "line_id", "left_semi").select("line_id", F.col("original").alias("place"))))
     found = lines.select("row", "place", "line", "n").join(places, "place").filter(F.xxhash64("line") == F.col("line_id"))
     # Ids given out after a sort follow its order, and are shorter than places.
     return found.dropDuplicates(["place"]).orderBy("place").withColumn("rank", F.monotonically_increasing_id())
@@ -171,59 +169,29 @@ def copies_but_for_a_word(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return verified.groupBy("row", "place").agg(F.min("original").alias("original"))
 
 
-def passages(lines: DataFrame) -> DataFrame:
-    """The passages that each line emits: ``line_id``, ``key``, ``at``, ``weight`` (runs
-    that chose the passage there) and ``least``.
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """``line_id`` and ``keys``: the pairs of neighbouring words by which a line finds its
+    near copies.
 
-    An edit touches ``RUN`` runs at most, so the passages that a line shares with a
-    near copy weigh ``least`` or more."""
+    An edit breaks two pairs at most, and a near copy is at most a ninth of the line's words
+    away. So if both lines sort their pairs in the same order, the first pair that they
+    share comes within the first two ninths in either. Longer words go first, as they
+    are rarer."""
+    n = F.col("n")
 
-    def next_to(column: str, step: int, both) -> Column:
-        left = F.size(column) - step
-        return F.zip_with(F.slice(column, 1, left), F.slice(column, 1 + step, left), lambda a, b: both(a, b))
+    def key(a: Column, b: Column) -> Column:
+        shortness = 63 - F.least(F.octet_length(a) + F.octet_length(b), F.lit(63))
+        return F.shiftleft(shortness.cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
 
-    runs = (
-        lines.select(F.xxhash64("line").alias("line_id"), "n", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("h"))
-        .withColumn("h", next_to("h", 1, F.xxhash64))
-        .withColumn("h", next_to("h", 2, F.xxhash64))
-        .withColumn("h", next_to("h", 1, F.least))
-        .withColumn("h", next_to("h", 1, F.least))
-    )
-
-    def chosen(key: Column, at: Column) -> Column:
-        before = [F.get("h", at - step).eqNullSafe(key) for step in (1, 2)]
-        weight = F.when(~before[0], 1).when(~before[1], 2).otherwise(3)
-        return F.when(~F.get("h", at + 1).eqNullSafe(key), F.struct(key.alias("key"), at.alias("at"), weight.alias("weight")))
-
-    emitted = runs.select("line_id", "n", F.array_compact(F.transform("h", chosen)).alias("emitted"))
-    weight = F.aggregate("emitted", F.lit(0), lambda done, p: done + p["weight"])
-    # The longer of two near copies may have a ninth more words than this one.
-    least = weight - F.floor(F.col("n") / 9).cast("int") * RUN
-    # No line is without passages. For a plain inline the optimizer would test that in a
-    # filter that repeats all of the above many times over.
-    return emitted.withColumn("least", least).select("line_id", "least", F.inline_outer("emitted"))
-
-
-def rare_passages(emitted: DataFrame) -> DataFrame:
-    """``line_id`` and ``key`` of the passages by which each line finds its near copies.
-
-    The rarest passage that two near copies share has, together with the more common
-    ones, at least the weight ``least`` in both."""
-    common = emitted.groupBy("key").agg(
-        F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.count(F.lit(1)).alias("members")
-    )
-    shared = emitted.join(common.filter("a < b").select("key", "members"), "key")
-    passage = F.struct("members", "key", "at", "weight")
-    by_line = shared.groupBy("line_id", "least").agg(F.sort_array(F.collect_set(passage), asc=False).alias("found"))
-    start = F.struct(F.lit(0).alias("weight"), F.lit(None).cast("long").alias("members"), F.lit(None).cast("long").alias("key"))
+    words = lines.select(F.xxhash64("line").alias("line_id"), "n", F.split("line", " ").alias("words"))
+    pairs = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n - 1), key)
+    return words.select("line_id", F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * F.floor(n / 9).cast("int") + 1).alias("keys"))
 
-    def add(done: Column, p: Column) -> Column:
-        further = F.struct((done["weight"] + p["weight"]).alias("weight"), p["members"].alias("members"), p["key"].alias("key"))
-        return F.when(done["members"].isNull() | (done["weight"] < F.col("least")), further).otherwise(done)
 
-    reached = by_line.withColumn("last", F.aggregate("found", start, add)).filter(F.col("last.weight") >= F.col("least"))
-    rare = reached.select("line_id", "last", F.inline("found"))
-    return rare.filter(F.struct("members", "key") <= F.struct("last.members", "last.key")).select("line_id", "key").distinct()
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` of a few numbers each, marked to be sent to every task if there are at most
+    ``ROWS_TO_SEND``. Joins with more rows are left to the optimizer."""
+    return F.broadcast(rows) if rows.count() <= ROWS_TO_SEND else rows
 
 
 def as_characters(words: Column) -> Column:
@@ -235,35 +203,54 @@ def as_characters(words: Column) -> Column:
     return F.unhex(F.array_join(codes, "")).cast("string")
 
 
+def word_parity(words: Column) -> Column:
+    """64 bits that tell which words a line has an odd number of times. Each edit changes
+    two of them at most."""
+
+    def flipped(done: Column, word: Column) -> Column:
+        place = F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int")
+        return done.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate(words, F.lit(0).cast("long"), flipped)
+
+
 def copies_of_long_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences that lie within a tenth of their words of an earlier line, the
     longer having ``LONG`` words or more; columns as in ``copies_but_for_a_word``."""
-    long_lines = stored(lines.filter(F.col("n") >= LONG - LONG // 10))
-    rare = stored(rare_passages(stored(passages(long_lines))))
+    long_lines = lines.filter(F.col("n") >= LONG - LONG // 10)
+    emitted = stored(word_pairs(long_lines)).select("line_id", F.explode("keys").alias("key"))
+    common = emitted.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
+    similar = stored(emitted.join(sent_if_small(stored(common.select("key"))), "key", "left_semi").distinct())
+    words = F.split("line", " ")
     candidates = stored(
-        in_order(long_lines, firsts, rare.select("line_id").distinct())
-        .withColumn("coded", as_characters(F.split("line", " ")))
+        in_order(long_lines, firsts, similar.select("line_id").distinct())
+        .withColumn("coded", as_characters(words))
+        .withColumn("parity", word_parity(words))
         .drop("line")
     )
-    keys = stored(rare.join(candidates.select("line_id", "rank", "n"), "line_id").drop("line_id"))
+    keys = stored(similar.join(candidates.select("line_id", "rank", "n", "parity"), "line_id").drop("line_id"))
     earlier_lines = candidates.select(F.col("rank").alias("earlier"), F.col("n").alias("m"), F.col("coded").alias("other"))
 
     longer = F.greatest("n", "m")
     bound = F.floor(longer / 10).cast("int")
-    comparable = (longer >= LONG) & (F.abs(F.col("n") - F.col("m")) <= bound)
+    alike = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * bound
+    comparable = (longer >= LONG) & (F.abs(F.col("n") - F.col("m")) <= bound) & alike
 
     def near(pairs: DataFrame) -> DataFrame:
         compared = candidates.select("rank", "n", "coded").join(pairs.distinct(), "rank").join(earlier_lines, "earlier")
         distance = F.call_function("levenshtein", F.col("coded"), F.col("other"), 2 * bound)
-        return stored(compared.filter(comparable).filter(distance >= 0).select("rank", "earlier"))
+        return stored(compared.filter(distance >= 0).select("rank", "earlier"))
 
-    earliest = keys.groupBy("key").agg(F.min("rank").alias("earlier"), F.count(F.lit(1)).alias("members"))
-    led = keys.join(earliest.filter("members > 1").drop("members"), "key").filter("earlier < rank")
-    found = near(led.select("rank", "earlier"))
-    # What is left to compare lies between a passage's earliest line and the original known so far.
+    earliest = keys.groupBy("key").agg(F.min(F.struct("rank", "n", "parity")).alias("first"), F.count(F.lit(1)).alias("members"))
+    leading = earliest.filter("members > 1").select(
+        "key", F.col("first.rank").alias("earlier"), F.col("first.n").alias("m"), F.col("first.parity").alias("other_parity")
+    )
+    led = keys.join(leading, "key").filter("earlier < rank")
+    found = near(led.filter(comparable).select("rank", "earlier"))
+    # What is left to compare lies between a pair's earliest line and the original known so far.
     known = found.groupBy("rank").agg(F.min("earlier").alias("known"))
-    open_keys = led.join(known, "rank", "left").withColumn("until", F.coalesce("known", "rank")).filter("earlier < until")
-    members = keys.select("key", F.col("rank").alias("between"), F.col("n").alias("m"))
+    open_keys = led.drop("m", "other_parity").join(known, "rank", "left").withColumn("until", F.coalesce("known", "rank")).filter("earlier < until")
+    members = keys.select("key", F.col("rank").alias("between"), F.col("n").alias("m"), F.col("parity").alias("other_parity"))
     further = open_keys.join(members, "key").filter((F.col("between") > F.col("earlier")) & (F.col("between") < F.col("until")) & comparable)
     found = found.union(near(further.select("rank", F.col("between").alias("earlier"))))
 

@@ -169,9 +169,20 @@ def copies_but_for_a_word(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return verified.groupBy("row", "place").agg(F.min("original").alias("original"))
 
 
+def word_parity(words: Column) -> Column:
+    """64 bits that tell which words a line has an odd number of times. Each edit changes
+    two of them at most."""
+
+    def flipped(done: Column, word: Column) -> Column:
+        place = F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int")
+        return done.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate(words, F.lit(0).cast("long"), flipped)
+
+
 def word_pairs(lines: DataFrame) -> DataFrame:
-    """``line_id`` and ``keys``: the pairs of neighbouring words by which a line finds its
-    near copies.
+    """``line_id``, ``n``, ``parity`` and ``keys``: the pairs of neighbouring words by which a
+    line finds its near copies.
 
     An edit breaks two pairs at most, and a near copy is at most a ninth of the line's words
     away. So if both lines sort their pairs in the same order, the first pair that they
@@ -185,7 +196,7 @@ def word_pairs(lines: DataFrame) -> DataFrame:
 
     words = lines.select(F.xxhash64("line").alias("line_id"), "n", F.split("line", " ").alias("words"))
     pairs = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n - 1), key)
-    return words.select("line_id", F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * F.floor(n / 9).cast("int") + 1).alias("keys"))
+    return words.select("line_id", "n", word_parity(F.col("words")).alias("parity"), F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * F.floor(n / 9).cast("int") + 1).alias("keys"))
 
 
 def sent_if_small(rows: DataFrame) -> DataFrame:
@@ -203,56 +214,57 @@ def as_characters(words: Column) -> Column:
     return F.unhex(F.array_join(codes, "")).cast("string")
 
 
-def word_parity(words: Column) -> Column:
-    """64 bits that tell which words a line has an odd number of times. Each edit changes
-    two of them at most."""
+def edits(one: str, other: str) -> Column:
+    """How many words two lines may differ in."""
+    return F.floor(F.greatest(f"{one}.n", f"{other}.n") / 10).cast("int")
 
-    def flipped(done: Column, word: Column) -> Column:
-        place = F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int")
-        return done.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
-    return F.aggregate(words, F.lit(0).cast("long"), flipped)
+def comparable(one: str, other: str) -> Column:
+    """Whether two lines can be near copies, going by their ``n`` and ``parity``."""
+    n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
+    alike = F.bit_count(F.col(f"{one}.parity").bitwiseXOR(F.col(f"{other}.parity"))) <= 2 * edits(one, other)
+    return (F.greatest(n, m) >= LONG) & (F.abs(n - m) <= edits(one, other)) & alike
+
+
+def with_likely_copies(similar: DataFrame) -> DataFrame:
+    """``line_id`` of the lines that share a key with a line they can be a near copy of."""
+    one, other = similar.alias("one"), similar.alias("other")
+    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.line_id") < F.col("other.line_id")) & comparable("one", "other"))
+    return pairs.select(F.explode(F.array("one.line_id", "other.line_id")).alias("line_id")).distinct()
 
 
 def copies_of_long_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences that lie within a tenth of their words of an earlier line, the
     longer having ``LONG`` words or more; columns as in ``copies_but_for_a_word``."""
     long_lines = lines.filter(F.col("n") >= LONG - LONG // 10)
-    emitted = stored(word_pairs(long_lines)).select("line_id", F.explode("keys").alias("key"))
+    emitted = stored(word_pairs(long_lines)).select("line_id", "n", "parity", F.explode("keys").alias("key"))
     common = emitted.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     similar = stored(emitted.join(sent_if_small(stored(common.select("key"))), "key", "left_semi").distinct())
-    words = F.split("line", " ")
     candidates = stored(
-        in_order(long_lines, firsts, similar.select("line_id").distinct())
-        .withColumn("coded", as_characters(words))
-        .withColumn("parity", word_parity(words))
-        .drop("line")
+        in_order(long_lines, firsts, with_likely_copies(similar)).withColumn("coded", as_characters(F.split("line", " "))).drop("line")
     )
-    keys = stored(similar.join(candidates.select("line_id", "rank", "n", "parity"), "line_id").drop("line_id"))
-    earlier_lines = candidates.select(F.col("rank").alias("earlier"), F.col("n").alias("m"), F.col("coded").alias("other"))
-
-    longer = F.greatest("n", "m")
-    bound = F.floor(longer / 10).cast("int")
-    alike = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * bound
-    comparable = (longer >= LONG) & (F.abs(F.col("n") - F.col("m")) <= bound) & alike
+    line = F.struct("rank", "n", "parity").alias("line")
+    keys = stored(similar.join(sent_if_small(candidates.select("line_id", "rank")), "line_id").select("key", line))
 
     def near(pairs: DataFrame) -> DataFrame:
-        compared = candidates.select("rank", "n", "coded").join(pairs.distinct(), "rank").join(earlier_lines, "earlier")
-        distance = F.call_function("levenshtein", F.col("coded"), F.col("other"), 2 * bound)
-        return stored(compared.filter(distance >= 0).select("rank", "earlier"))
-
-    earliest = keys.groupBy("key").agg(F.min(F.struct("rank", "n", "parity")).alias("first"), F.count(F.lit(1)).alias("members"))
-    leading = earliest.filter("members > 1").select(
-        "key", F.col("first.rank").alias("earlier"), F.col("first.n").alias("m"), F.col("first.parity").alias("other_parity")
-    )
-    led = keys.join(leading, "key").filter("earlier < rank")
-    found = near(led.filter(comparable).select("rank", "earlier"))
+        ranks = pairs.select(F.col("line.rank").alias("rank"), F.col("earlier.rank").alias("earlier")).distinct()
+        own, other = candidates.select("rank", "n", "coded").alias("own"), candidates.select("rank", "n", "coded").alias("other")
+        compared = own.join(ranks, F.col("own.rank") == ranks["rank"]).join(other, F.col("other.rank") == F.col("earlier"))
+        distance = F.call_function("levenshtein", F.col("own.coded"), F.col("other.coded"), 2 * edits("own", "other"))
+        return stored(compared.filter(distance >= 0).select("own.rank", "earlier"))
+
+    earliest = keys.groupBy("key").agg(F.min("line").alias("earlier"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    led = keys.join(earliest.drop("members"), "key").filter("earlier.rank < line.rank")
+    found = near(led.filter(comparable("line", "earlier")))
     # What is left to compare lies between a pair's earliest line and the original known so far.
     known = found.groupBy("rank").agg(F.min("earlier").alias("known"))
-    open_keys = led.drop("m", "other_parity").join(known, "rank", "left").withColumn("until", F.coalesce("known", "rank")).filter("earlier < until")
-    members = keys.select("key", F.col("rank").alias("between"), F.col("n").alias("m"), F.col("parity").alias("other_parity"))
-    further = open_keys.join(members, "key").filter((F.col("between") > F.col("earlier")) & (F.col("between") < F.col("until")) & comparable)
-    found = found.union(near(further.select("rank", F.col("between").alias("earlier"))))
+    open_keys = led.join(known, F.col("line.rank") == known["rank"], "left").select(
+        "key", "line", F.col("earlier.rank").alias("after"), F.coalesce("known", "line.rank").alias("until")
+    )
+    members = keys.select("key", F.col("line").alias("earlier"))
+    between = (F.col("earlier.rank") > F.col("after")) & (F.col("earlier.rank") < F.col("until"))
+    further = open_keys.filter("after < until").join(members, "key").filter(between & comparable("line", "earlier"))
+    found = found.union(near(further))
 
     first = found.groupBy("rank").agg(F.min("earlier").alias("earlier"))
     originals = candidates.select(F.col("rank").alias("earlier"), F.col("place").alias("original"))

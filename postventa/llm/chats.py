@@ -19,14 +19,18 @@ from postventa.llm.texts import read
 
 RUN_TURNS = 1000
 PART_TURNS = 100
+# Turns without a number come before all others.
+NO_TURN = -(1 << 63)
 START, END = "<|im_start|>", "<|im_end|>"
 
 
 def with_prefix_hashes(turns: DataFrame) -> DataFrame:
     """``turns`` with ``position`` from 1 and ``prefix``, the hash of the conversation
     up to the turn. Repeated rows count once."""
+    # Spark's hash passes over nulls, so which of the two is null is hashed as well.
+    said = F.xxhash64("role", "text", F.col("role").isNull(), F.col("text").isNull())
     said = turns.filter(F.col("conv_id").isNotNull()).select(
-        "conv_id", F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text", F.xxhash64(F.struct("role", "text")).alias("said")
+        "conv_id", F.coalesce("turn", F.lit(NO_TURN)).alias("turn"), "role", "text", said.alias("said")
     )
     once = said.dropDuplicates(["conv_id", "turn", "said"]).withColumn("run", F.floor(F.col("turn") / RUN_TURNS))
     own = ["conv_id", "run"]

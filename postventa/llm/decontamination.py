@@ -173,9 +173,9 @@ def item_passes(benchmark: DataFrame, words_per_pass: int) -> list[DataFrame]:
 
 
 def benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, words_per_pass: int = ITEM_WORDS_PER_PASS
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, words_per_pass: int = ITEM_WORDS_PER_PASS, into: str = "passages"
 ) -> DataFrame:
-    """``documents`` with a struct column ``passages``: ``n_words``, ``hits`` (ranges
+    """``documents`` with a struct column ``into``: ``n_words``, ``hits`` (ranges
     of word positions, end exclusive) and ``items`` (ids of the items found).
 
     A null or wordless text has no hits, and items without text or words are left out.
@@ -204,7 +204,7 @@ def benchmark_passages(
         F.flatten(F.array(*(F.col(n)["hits"] for n in names))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["items"] for n in names))))).alias("items"),
     )
-    return documents.withColumn("passages", passages).drop(*names)
+    return documents.withColumn(into, passages).drop(*names)
 
 
 def count_hits(hits: Column) -> Column:
@@ -234,9 +234,9 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, max_coverage: floa
     Hit words are cut out of their texts. A document with more than ``max_coverage``
     of its words hit goes entirely; all others keep their place."""
     columns = documents.columns
-    found = benchmark_passages(documents, benchmark, window).withColumn("__hit", count_hits(F.col("passages.hits")))
-    left = found.filter(F.col("__hit") <= F.col("passages.n_words") * max_coverage)
-    hit_only = F.when(F.col("__hit") > 0, F.struct(utf8("text").alias("text"), F.col("passages.hits").alias("hits")))
+    found = benchmark_passages(documents, benchmark, window, into="__passages").withColumn("__hit", count_hits(F.col("__passages.hits")))
+    left = found.filter(F.col("__hit") <= F.col("__passages.n_words") * max_coverage)
+    hit_only = F.when(F.col("__hit") > 0, F.struct(utf8("text").alias("text"), F.col("__passages.hits").alias("hits")))
 
     def start():
         def cut(row):

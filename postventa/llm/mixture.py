@@ -168,7 +168,8 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: each document once per pass that takes words of it, with
     ``pass`` from 1 and its text cut to the words taken in that pass.
 
-    ``settings`` are those of ``mix``."""
+    A column ``pass`` that the documents have already is replaced. ``settings`` are those
+    of ``mix``."""
     takes = mix(documents, **settings).filter(F.col("taken") > 0).groupBy("row")
     drawn = takes.agg(F.first("size").alias("__size"), F.collect_list("taken").alias("__takes"))
     passes = F.flatten(
@@ -187,7 +188,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
         F.slice(F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)")), F.lit(1), F.col("__part.words").cast("int")), ""
     )
     text = F.when(F.col("__part.words") < F.col("__size"), first_words).otherwise(F.col("text"))
-    return parts.withColumn("text", text).select(*(F.col(f"`{c}`") for c in documents.columns), F.col("__part.pass").alias("pass"))
+    return parts.withColumn("text", text).select(*(F.col(f"`{c}`") for c in documents.columns if c.lower() != "pass"), F.col("__part.pass").alias("pass"))
 
 
 def source_mix_of_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from postventa.operators.matrix import matrix_drill
+from postventa.plans.bodyshop import PARTS_LINE, _served_as_original
 from postventa.plans.history import lines_with_header_in_force
 from postventa.plans.settlement import credit_allocation
 from postventa.plans.workshop import repair_time_survival, workshop_occupancy
@@ -59,3 +60,12 @@ def test_a_null_parent_is_not_the_total(spark):
     long = spark.createDataFrame(rows, "grouping_id int, a string, b string, neto int")
     found = matrix_drill(long, ["a", "b"], 2, [None]).collect()
     assert sorted((r.grouping_id, r.neto) for r in found) == [(0, 4), (2, 4)]
+
+
+def test_an_insurer_without_a_name_is_none(spark):
+    """Parts served count from the order's date, not from the authorisation of a nameless insurer."""
+    current = table(spark, "doc_headers", [dict(id=i, id_cot_cliente2=i, fecha=at(1), fecha_cartera=at(5)) for i in (1, 2)])
+    parties = table(spark, "parties", [dict(id=1, razon_social="SEGUROS"), dict(id=2)])
+    lined = spark.createDataFrame([(i, PARTS_LINE, 3, at(2)) for i in (1, 2)], "id long, __linea string, cantidad int, fecha_tran timestamp_ntz")
+    found = _served_as_original(lined.withColumn("k", lined.id), current, parties, ["k"]).collect()
+    assert {r.k: (r.primer_servido, r.servido_actual) for r in found} == {1: (None, None), 2: (3, 3)}

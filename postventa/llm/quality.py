@@ -146,7 +146,7 @@ def quality_score(spark: SparkSession, forest: Forest, column: str = "x") -> Col
 def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learnt from four fifths of the labels.
 
-    A document without id counts as not held out; null texts score as empty ones."""
+    A document without id counts as held out; null texts score as empty ones."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     documents = checkpointed(read(spark, root, "documents").select("doc_id", held_out.alias("held_out"), statistics("text").alias("x")))
     labels = read(spark, root, "labels").select("doc_id", "quality")

@@ -196,14 +196,16 @@ def collect_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def fit_secret_model(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> SecretModel:
-    """Learn from contexts in about ``max_documents`` documents, chosen by hash.
+    """Learn from contexts in about ``max_documents`` documents, chosen by the hash of their
+    id and text. Where very many rows are the same, twice as many count at most.
 
     Maximises the likelihood of the labels with the forward-backward algorithm, for all
     contexts at once. Without any documents the model marks nothing."""
     texts = documents.filter(F.col("text").isNotNull())
     part = min(1.0, max_documents / max(documents.count(), 1))
-    chosen = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000).select("text")
-    rows = chosen.mapInArrow(collect_contexts, "features array<long>, labels array<long>").toArrow()
+    chosen = texts.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < part * 1_000_000).select("text")
+    contexts = chosen.mapInArrow(collect_contexts, "features array<long>, labels array<long>")
+    rows = contexts.limit(2 * max_documents * CONTEXTS_PER_DOCUMENT).toArrow()
     rows = sorted(zip(rows.column("features").to_pylist(), rows.column("labels").to_pylist(), strict=True))
     model = SecretModel()
     if not any(BEGIN in y for _, y in rows):

@@ -2,6 +2,7 @@
 so they stay inside whole-stage code generation."""
 
 from postventa.functions.expressions import (
+    compared_text,
     days_between,
     fiscal_number,
     hours_between,
@@ -18,6 +19,7 @@ from postventa.functions.expressions import (
 )
 
 __all__ = [
+    "compared_text",
     "days_between",
     "fiscal_number",
     "hours_between",

@@ -82,6 +82,11 @@ def spanish_text(c: str | Column) -> Column:
     return F.collate(_col(c), SPANISH_COLLATION)
 
 
+def compared_text(c: str | Column) -> Column:
+    """Plain text that is equal where ``spanish_text`` is, for comparing single letters."""
+    return F.translate(F.lower(F.rtrim(_col(c))), "áàâäãéèêëíìîïóòôöõúùûü", "aaaaaeeeeiiiiooooouuuu")
+
+
 def money_text(c: str | Column) -> Column:
     """Amount as display text: rounded half away from zero to 2 decimals, ',' between
     thousands groups, '.' before the decimals, leading '-' for negatives."""

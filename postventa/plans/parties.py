@@ -4,11 +4,12 @@ branch scope of a report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postventa.functions import normalized_vin, spanish_text, year_from_text
+from postventa.functions import compared_text, normalized_vin, spanish_text, year_from_text
 from postventa.operators.graph import connected_components
+from postventa.session import stored
 from postventa.sources import read_table
 
 DEFAULT_NAME = "ramirez lopez lucia"
@@ -42,6 +43,45 @@ def party_identity_clusters(parties: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("id", F.col("label").alias("cluster"), "tamano")
 
 
+def shortened(name: str) -> Column:
+    """Hashes of a text as it is and without any one or two of its characters.
+
+    Texts that are at most two edits apart have one in common. There are about half as
+    many as the square of the length, which is small for names."""
+    text, n = F.col(name), F.char_length(name)
+
+    def without(i: Column, j: Column) -> Column:
+        # Places 0 and n + 1 hold no character, so they stand for leaving out one less.
+        return F.xxhash64(F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1, j - i - 1), F.substr(text, j + 1)))
+
+    pairs = F.transform(F.sequence(F.lit(0), n), lambda i: F.transform(F.sequence(i + 1, n + 1), lambda j: without(i, j)))
+    return F.array_distinct(F.flatten(pairs))
+
+
+def similar_party_names(parties: DataFrame) -> DataFrame:
+    """Pairs of names that are one or two edits apart: customers probably entered twice.
+
+    Case, vowel accents and trailing blanks don't count. Parties with equal names hold
+    one name, shown by the one with the least id; ``registros`` counts the parties that
+    hold either. Only names that agree but for two characters on each side are compared."""
+    named = parties.filter(F.col("razon_social").isNotNull())
+    names = stored(
+        named.groupBy(compared_text("razon_social").alias("texto")).agg(
+            F.min("id").alias("id"), F.min_by("razon_social", "id").alias("nombre"), F.count(F.lit(1)).alias("partes")
+        )
+    )
+    keys = names.select("id", F.explode(shortened("texto")).alias("clave"))
+    one, other = keys.select("clave", F.col("id").alias("id_1")), keys.select("clave", F.col("id").alias("id_2"))
+    pairs = one.join(other, "clave").filter("id_1 < id_2").select("id_1", "id_2").distinct()
+
+    def side(k: int) -> DataFrame:
+        return names.select(*(F.col(c).alias(f"{c}_{k}") for c in names.columns))
+
+    compared = pairs.join(side(1), "id_1").join(side(2), "id_2").withColumn("distancia", F.levenshtein("texto_1", "texto_2"))
+    registros = (F.col("partes_1") + F.col("partes_2")).alias("registros")
+    return compared.filter("distancia <= 2").select("id_1", "id_2", "nombre_1", "nombre_2", "distancia", registros)
+
+
 def vin_conflicts(vehicles: DataFrame) -> DataFrame:
     """VINs (case and outer blanks ignored) held by two or more vehicle records."""
     plate = F.upper(F.regexp_replace("placa", r"[-\s]", ""))
@@ -113,6 +153,10 @@ def party_name_search_job(spark: SparkSession, root: str, nombre: str = DEFAULT_
     return party_name_search(read_table(spark, root, "parties"), nombre)
 
 
+def similar_party_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return similar_party_names(read_table(spark, root, "parties"))
+
+
 def party_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     return party_identity_clusters(read_table(spark, root, "parties"))
 

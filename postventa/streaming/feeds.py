@@ -76,7 +76,25 @@ def daily_net_orders(feed: DataFrame) -> DataFrame:
     return out.withColumn("neto", F.col("aperturas") - F.col("anulaciones"))
 
 
-def _log_batches(target: str):
+def openings_with_cancellation(feed: DataFrame) -> DataFrame:
+    """Each order's opening next to its cancellation, as far as they have arrived.
+
+    Either may come first and the other much later, so both are kept per order and there
+    is no watermark: the state holds one small row per order. An order whose opening
+    hasn't arrived has a null ``apertura``. Works on a stream or a table."""
+    opened = F.when(F.col("sw") == 1, F.struct("fecha", "zona", "tipo_orden"))
+    orders = feed.groupBy("nro_orden").agg(F.min(opened).alias("o"), F.min(F.when(F.col("sw") == -1, F.col("fecha"))).alias("anulacion"))
+    return orders.select(
+        "nro_orden",
+        "o.zona",
+        "o.tipo_orden",
+        F.col("o.fecha").alias("apertura"),
+        "anulacion",
+        F.datediff("anulacion", "o.fecha").alias("dias"),
+    )
+
+
+def log_batches(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
@@ -97,7 +115,7 @@ def start_to_log(
     landed and stops; otherwise the query keeps running."""
     writer = (
         updates.writeStream.outputMode(output_mode)
-        .foreachBatch(_log_batches(target))
+        .foreachBatch(log_batches(target))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from postventa.plans import documents
+from postventa.plans import documents, visits
 from tests.compare import duck
 
 H = (
@@ -27,6 +27,21 @@ def test_distinct_vehicles_within_five_percent(spark, data_dir):
         assert abs(got[(b, m)] - n) <= 0.05 * n
 
 
+def test_vehicles_shared_by_branches_within_five_percent(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.1")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in visits.vehicles_shared_by_branches_job(spark, root, scratch).collect()}
+    rows = duck(root).execute(
+        f"WITH {H} SELECT id_cot_bodega, list(DISTINCT id_cot_item_lote) FROM h "
+        "WHERE sw = 46 AND coalesce(anulada, 0) <> 4 AND id_cot_item_lote IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    vehicles = {b: set(v) for b, v in rows}
+    assert set(got) == {(a, b) for a in vehicles for b in vehicles if a < b}
+    for (a, b), (either, both) in got.items():
+        exact = len(vehicles[a] | vehicles[b])
+        assert abs(either - exact) <= 0.05 * exact
+        assert abs(both - len(vehicles[a] & vehicles[b])) <= 0.05 * exact
+
+
 def test_stay_quantiles_rank_error(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in documents.stay_time_quantiles_job(spark, root).collect()}

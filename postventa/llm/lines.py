@@ -38,6 +38,8 @@ LEAST_WORDS = 5
 LONG = 20
 # Rows of a few numbers that may be sent to every task.
 ROWS_TO_SEND = 2_000_000
+# Word frequencies are kept for this many groups of words, by their hash.
+WORD_BUCKETS = 1 << 16
 LINES_PER_DOCUMENT = Decimal(10**10)
 # Tells apart documents that share an id.
 TIES = Decimal(10**8)
@@ -169,34 +171,53 @@ def copies_but_for_a_word(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return verified.groupBy("row", "place").agg(F.min("original").alias("original"))
 
 
-def word_parity(words: Column) -> Column:
+def word_bucket(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(WORD_BUCKETS - 1)).cast("int")
+
+
+def word_frequency(lines: DataFrame) -> Column:
+    """How frequent the hashed words of ``lines`` are: an array with one level per bucket,
+    two for each doubling. It has the same size for any number of lines."""
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    level = F.least(F.floor(2 * F.log2(F.count(F.lit(1)))), F.lit(63)).alias("level")
+    found = words.groupBy(word_bucket(F.xxhash64("word")).alias("bucket")).agg(level).collect()
+    levels = ["0"] * WORD_BUCKETS
+    for bucket, level in found:
+        levels[bucket] = str(level)
+    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
+
+
+def word_parity(hashes: Column) -> Column:
     """64 bits that tell which words a line has an odd number of times. Each edit changes
     two of them at most."""
 
     def flipped(done: Column, word: Column) -> Column:
-        place = F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int")
+        place = word.bitwiseAND(F.lit(63)).cast("int")
         return done.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
-    return F.aggregate(words, F.lit(0).cast("long"), flipped)
+    return F.aggregate(hashes, F.lit(0).cast("long"), flipped)
 
 
-def word_pairs(lines: DataFrame) -> DataFrame:
+def word_pairs(lines: DataFrame, frequency: Column) -> DataFrame:
     """``line_id``, ``n``, ``parity`` and ``keys``: the pairs of neighbouring words by which a
     line finds its near copies.
 
     An edit breaks two pairs at most, and a near copy is at most a ninth of the line's words
     away. So if both lines sort their pairs in the same order, the first pair that they
-    share comes within the first two ninths in either. Longer words go first, as they
-    are rarer."""
+    share comes within the first two ninths in either. Pairs with a rare word go first,
+    so that few other lines have them."""
     n = F.col("n")
 
+    def placed(level: Column, value: Column) -> Column:
+        return F.shiftleft(level.cast("long"), 57).bitwiseOR(F.shiftrightunsigned(value, 7))
+
     def key(a: Column, b: Column) -> Column:
-        shortness = 63 - F.least(F.octet_length(a) + F.octet_length(b), F.lit(63))
-        return F.shiftleft(shortness.cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
+        return placed(F.shiftright(F.least(a, b), 57), F.xxhash64(a, b))
 
-    words = lines.select(F.xxhash64("line").alias("line_id"), "n", F.split("line", " ").alias("words"))
+    words = lines.select(F.xxhash64("line").alias("line_id"), "n", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("words"))
+    ranked = words.select("line_id", "n", word_parity(F.col("words")).alias("parity"), F.transform("words", lambda w: placed(F.get(frequency, word_bucket(w)), w)).alias("words"))
     pairs = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n - 1), key)
-    return words.select("line_id", "n", word_parity(F.col("words")).alias("parity"), F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * F.floor(n / 9).cast("int") + 1).alias("keys"))
+    return ranked.select("line_id", "n", "parity", F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * F.floor(n / 9).cast("int") + 1).alias("keys"))
 
 
 def sent_if_small(rows: DataFrame) -> DataFrame:
@@ -237,7 +258,7 @@ def copies_of_long_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences that lie within a tenth of their words of an earlier line, the
     longer having ``LONG`` words or more; columns as in ``copies_but_for_a_word``."""
     long_lines = lines.filter(F.col("n") >= LONG - LONG // 10)
-    emitted = stored(word_pairs(long_lines)).select("line_id", "n", "parity", F.explode("keys").alias("key"))
+    emitted = stored(word_pairs(long_lines, word_frequency(long_lines))).select("line_id", "n", "parity", F.explode("keys").alias("key"))
     common = emitted.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     similar = stored(emitted.join(sent_if_small(stored(common.select("key"))), "key", "left_semi").distinct())
     candidates = stored(

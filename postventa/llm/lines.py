@@ -22,7 +22,10 @@ has the pair and, where that is no near copy, with the lines after it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,8 @@ LEAST_WORDS = 5
 LONG = 20
 # Rows of a few numbers that may be sent to every task.
 ROWS_TO_SEND = 2_000_000
+# Numbers of 64 bits by which candidates are told apart, a power of two.
+PARITIES = 4
 LINES_PER_DOCUMENT = Decimal(10**10)
 # Tells apart documents that share an id.
 TIES = Decimal(10**8)
@@ -45,20 +50,24 @@ TIES = Decimal(10**8)
 NO_ID = Decimal(10**19)
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
+def document_lines(documents: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """One row per line that isn't blank: ``row`` (hash of the document's row),
     ``place`` (a number that orders lines by document and position), ``line`` and
-    ``n`` (words)."""
+    ``n`` (words). Given ``places``, only the lines there."""
     row = row_hash(documents)
     unnumbered = row.cast("decimal(20,0)") + F.lit(NO_ID + 2**63)
     number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), unnumbered.cast("decimal(20,0)"))
     first = ((number * TIES + F.pmod(row, F.lit(int(TIES)))) * LINES_PER_DOCUMENT).cast("decimal(38,0)")
-    split = documents.select(
-        row.alias("row"), first.alias("first"), F.posexplode(F.split("text", "\n")).alias("at", "line")
-    )
+    texts = documents.select(row.alias("row"), first.alias("first"), "text")
+    if places is not None:
+        start = (F.col("place") - F.pmod(F.col("place"), F.lit(LINES_PER_DOCUMENT))).cast("decimal(38,0)")
+        # Only documents with such a line are split.
+        texts = texts.join(sent_if_small(places.select(start.alias("first"))), "first", "left_semi")
+    split = texts.select("row", "first", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     place = (F.col("first") + F.col("at")).cast("decimal(38,0)")
     filled = split.filter(F.col("line").rlike(r"\S"))
-    return filled.select("row", place.alias("place"), "line", word_count(F.col("line")).alias("n"))
+    lines = filled.select("row", place.alias("place"), "line", word_count(F.col("line")).alias("n"))
+    return lines if places is None else lines.join(sent_if_small(places), "place")
 
 
 def word_count(line: Column) -> Column:
@@ -130,23 +139,22 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return shared(a, b) + shared(F.reverse(a), F.reverse(b)) >= F.greatest(F.size(a), F.size(b)) - 1
 
 
-def in_order(lines: DataFrame, firsts: DataFrame, similar: DataFrame) -> DataFrame:
+def in_order(documents: DataFrame, firsts: DataFrame, similar: DataFrame) -> DataFrame:
     """First occurrences of the lines ``similar`` (``line_id``), with a ``rank`` that
     follows their places."""
-    places = sent_if_small(stored(firsts.join(sent_if_small(stored(similar)), "line_id", "left_semi").select("line_id", F.col("original").alias("place"))))
-    found = lines.select("row", "place", "line", "n").join(places, "place").filter(F.xxhash64("line") == F.col("line_id"))
+    places = stored(firsts.join(sent_if_small(stored(similar)), "line_id", "left_semi").select("line_id", F.col("original").alias("place")))
+    found = document_lines(documents, places).filter(F.xxhash64("line") == F.col("line_id"))
     # Ids given out after a sort follow its order, and are shorter than places.
     return found.dropDuplicates(["place"]).orderBy("place").withColumn("rank", F.monotonically_increasing_id())
 
 
-def copies_but_for_a_word(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def copies_but_for_a_word(documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences under ``LONG`` words that lie one edit from an earlier line:
     ``row``, ``place`` and ``original``, the place of the earliest such line."""
-    short = lines.filter(F.col("n").between(LEAST_WORDS, LONG - 1))
-    ends = short.select(F.xxhash64("line").alias("line_id"), F.explode(line_ends(F.col("line"), F.col("n"))).alias("end"))
+    ends = lines.select("line_id", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     similar = ends.join(shared, "end", "left_semi").select("line_id").distinct()
-    candidates = stored(in_order(short, firsts, similar)).withColumn("words", F.split("line", " ")).drop("line")
+    candidates = stored(in_order(documents, firsts, similar)).withColumn("words", F.split("line", " ")).drop("line")
 
     keys = neighbourhood(candidates)
     earliest = keys.groupBy("key").agg(
@@ -180,23 +188,52 @@ def word_parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flipped)
 
 
-def word_pairs(lines: DataFrame) -> DataFrame:
-    """``line_id``, ``n``, ``parity`` and ``keys``: the pairs of neighbouring words by which a
-    line finds its near copies.
+def wide_parity(hashes: Column) -> Column:
+    """Like ``word_parity``, in ``PARITIES`` times 64 bits and from hashes of the words: in
+    lines of more than a hundred words, 64 bits no longer tell unrelated lines apart."""
+
+    def flipped(part: int) -> Callable[[Column, Column], Column]:
+        def flip(done: Column, h: Column) -> Column:
+            chosen = (F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(PARITIES - 1)) == part).cast("long")
+            return done.bitwiseXOR(F.call_function("shiftleft", chosen, h.bitwiseAND(F.lit(63)).cast("int")))
+
+        return flip
+
+    return F.struct(*(F.aggregate(hashes, F.lit(0).cast("long"), flipped(k)).alias(f"p{k}") for k in range(PARITIES)))
+
+
+def word_pairs(words: Column, n: Column) -> Column:
+    """The pairs of neighbouring words by which a line finds its near copies.
 
     An edit breaks two pairs at most, and a near copy is at most a ninth of the line's words
     away. So if both lines sort their pairs in the same order, the first pair that they
     share comes within the first two ninths in either. Longer words go first, as they
     are rarer."""
-    n = F.col("n")
 
     def key(a: Column, b: Column) -> Column:
         shortness = 63 - F.least(F.octet_length(a) + F.octet_length(b), F.lit(63))
         return F.shiftleft(shortness.cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 7))
 
-    words = lines.select(F.xxhash64("line").alias("line_id"), "n", F.split("line", " ").alias("words"))
-    pairs = F.zip_with(F.slice("words", F.lit(1), n - 1), F.slice("words", F.lit(2), n - 1), key)
-    return words.select("line_id", "n", word_parity(F.col("words")).alias("parity"), F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * F.floor(n / 9).cast("int") + 1).alias("keys"))
+    pairs = F.zip_with(F.slice(words, F.lit(1), n - 1), F.slice(words, F.lit(2), n - 1), key)
+    return F.slice(F.sort_array(F.array_distinct(pairs)), F.lit(1), 2 * F.floor(n / 9).cast("int") + 1)
+
+
+def described(lines: DataFrame) -> DataFrame:
+    """``lines`` without their text: ``row``, ``place``, ``n``, ``line_id`` (hash of the line)
+    and what near copies have in common: ``ends`` of short lines, ``parity`` and ``keys``
+    (word pairs) of long ones, else null."""
+    n, line, words = F.col("n"), F.col("line"), F.col("words")
+    # The longer of two near copies may be long and the other not.
+    long = n >= LONG - LONG // 10
+    return lines.withColumn("words", F.when(long, F.split("line", " "))).select(
+        "row",
+        "place",
+        "n",
+        F.xxhash64("line").alias("line_id"),
+        F.when(n.between(LEAST_WORDS, LONG - 1), line_ends(line, n)).alias("ends"),
+        F.when(long, word_parity(words)).alias("parity"),
+        F.when(long, word_pairs(words, n)).alias("keys"),
+    )
 
 
 def sent_if_small(rows: DataFrame) -> DataFrame:
@@ -205,12 +242,12 @@ def sent_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= ROWS_TO_SEND else rows
 
 
-def as_characters(words: Column) -> Column:
+def as_characters(hashes: Column) -> Column:
     """A text with two characters for each word, from 36 bits of its hash.
 
     Texts of this kind are twice as many edits apart as the words."""
     free, fixed = 0x003F3F3F003F3F3F, 0xF1808080F2808080 - (1 << 64)
-    codes = F.transform(words, lambda w: F.hex(F.xxhash64(w).bitwiseAND(F.lit(free)).bitwiseOR(F.lit(fixed))))
+    codes = F.transform(hashes, lambda h: F.hex(h.bitwiseAND(F.lit(free)).bitwiseOR(F.lit(fixed))))
     return F.unhex(F.array_join(codes, "")).cast("string")
 
 
@@ -219,11 +256,11 @@ def edits(one: str, other: str) -> Column:
     return F.floor(F.greatest(f"{one}.n", f"{other}.n") / 10).cast("int")
 
 
-def comparable(one: str, other: str) -> Column:
-    """Whether two lines can be near copies, going by their ``n`` and ``parity``."""
+def comparable(one: str, other: str, parities: tuple[str, ...] = ("parity",)) -> Column:
+    """Whether two lines can be near copies, going by their ``n`` and ``parities``."""
     n, m = F.col(f"{one}.n"), F.col(f"{other}.n")
-    alike = F.bit_count(F.col(f"{one}.parity").bitwiseXOR(F.col(f"{other}.parity"))) <= 2 * edits(one, other)
-    return (F.greatest(n, m) >= LONG) & (F.abs(n - m) <= edits(one, other)) & alike
+    changed = [F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in parities]
+    return (F.greatest(n, m) >= LONG) & (F.abs(n - m) <= edits(one, other)) & (reduce(add, changed) <= 2 * edits(one, other))
 
 
 def with_likely_copies(similar: DataFrame) -> DataFrame:
@@ -233,29 +270,32 @@ def with_likely_copies(similar: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("one.line_id", "other.line_id")).alias("line_id")).distinct()
 
 
-def copies_of_long_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def copies_of_long_lines(documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences that lie within a tenth of their words of an earlier line, the
     longer having ``LONG`` words or more; columns as in ``copies_but_for_a_word``."""
-    long_lines = lines.filter(F.col("n") >= LONG - LONG // 10)
-    emitted = stored(word_pairs(long_lines)).select("line_id", "n", "parity", F.explode("keys").alias("key"))
+    emitted = lines.select("line_id", "n", "parity", F.explode("keys").alias("key"))
     common = emitted.groupBy("key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     similar = stored(emitted.join(sent_if_small(stored(common.select("key"))), "key", "left_semi").distinct())
     candidates = stored(
-        in_order(long_lines, firsts, with_likely_copies(similar)).withColumn("coded", as_characters(F.split("line", " "))).drop("line")
+        in_order(documents, firsts, with_likely_copies(similar))
+        .withColumn("hashes", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+        .select("row", "place", "line_id", "rank", "n", wide_parity(F.col("hashes")).alias("parities"), as_characters(F.col("hashes")).alias("coded"))
     )
-    line = F.struct("rank", "n", "parity").alias("line")
-    keys = stored(similar.join(sent_if_small(candidates.select("line_id", "rank")), "line_id").select("key", line))
+    parities = tuple(f"p{k}" for k in range(PARITIES))
+    line = F.struct("rank", "n", "parities.*").alias("line")
+    keys = stored(similar.select("key", "line_id").join(sent_if_small(candidates.select("line_id", line)), "line_id").select("key", "line"))
 
     def near(pairs: DataFrame) -> DataFrame:
-        ranks = pairs.select(F.col("line.rank").alias("rank"), F.col("earlier.rank").alias("earlier")).distinct()
-        own, other = candidates.select("rank", "n", "coded").alias("own"), candidates.select("rank", "n", "coded").alias("other")
+        ranks = sent_if_small(stored(pairs.select(F.col("line.rank").alias("rank"), F.col("earlier.rank").alias("earlier")).distinct()))
+        texts = candidates.select("rank", "n", "coded")
+        own, other = texts.alias("own"), texts.join(ranks.select(F.col("earlier").alias("rank")), "rank", "left_semi").alias("other")
         compared = own.join(ranks, F.col("own.rank") == ranks["rank"]).join(other, F.col("other.rank") == F.col("earlier"))
         distance = F.call_function("levenshtein", F.col("own.coded"), F.col("other.coded"), 2 * edits("own", "other"))
         return stored(compared.filter(distance >= 0).select("own.rank", "earlier"))
 
     earliest = keys.groupBy("key").agg(F.min("line").alias("earlier"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     led = keys.join(earliest.drop("members"), "key").filter("earlier.rank < line.rank")
-    found = near(led.filter(comparable("line", "earlier")))
+    found = near(led.filter(comparable("line", "earlier", parities)))
     # What is left to compare lies between a pair's earliest line and the original known so far.
     known = found.groupBy("rank").agg(F.min("earlier").alias("known"))
     open_keys = led.join(known, F.col("line.rank") == known["rank"], "left").select(
@@ -263,7 +303,7 @@ def copies_of_long_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     members = keys.select("key", F.col("line").alias("earlier"))
     between = (F.col("earlier.rank") > F.col("after")) & (F.col("earlier.rank") < F.col("until"))
-    further = open_keys.filter("after < until").join(members, "key").filter(between & comparable("line", "earlier"))
+    further = open_keys.filter("after < until").join(members, "key").filter(between & comparable("line", "earlier", parities))
     found = found.union(near(further))
 
     first = found.groupBy("rank").agg(F.min("earlier").alias("earlier"))
@@ -271,10 +311,10 @@ def copies_of_long_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return candidates.join(first, "rank").join(originals, "earlier").select("row", "place", "original")
 
 
-def near_copies(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def near_copies(documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """First occurrences that are near copies of an earlier line: ``row``, ``place`` and
     ``original``, the place of the earliest such line."""
-    both = copies_but_for_a_word(lines, firsts).union(copies_of_long_lines(lines, firsts))
+    both = copies_but_for_a_word(documents, lines, firsts).union(copies_of_long_lines(documents, lines, firsts))
     return both.groupBy("row", "place").agg(F.min("original").alias("original"))
 
 
@@ -286,13 +326,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     others. Different rows are different documents, also with the same id or none; equal
     rows count as one. A line may repeat one that is itself removed.
     """
-    lines = document_lines(documents)
-    placed = lines.select("row", "place", F.xxhash64("line").alias("line_id"))
+    lines = stored(described(document_lines(documents)))
+    placed = lines.select("row", "place", "line_id")
     firsts = stored(placed.groupBy("line_id").agg(F.min("place").alias("original")))
     exact = placed.join(firsts, "line_id").filter(F.col("place") > F.col("original"))
     columns = ["row", "place", "original"]
     found = exact.select(*columns, F.lit(True).alias("exact")).unionByName(
-        near_copies(lines, firsts).select(*columns, F.lit(False).alias("exact"))
+        near_copies(documents, lines, firsts).select(*columns, F.lit(False).alias("exact"))
     )
 
     def document(place: str) -> Column:

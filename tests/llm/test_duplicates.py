@@ -134,6 +134,20 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert {(r.doc_id, r.line_no, r.original_doc_id, r.original_line_no, r.exact) for r in found} == near_copies(first)
 
 
+def test_long_lines_with_a_common_phrase_are_told_apart_without_their_texts(spark):
+    rng = random.Random(4)
+    phrase = [f"p{i}" for i in range(15)]
+    texts = [phrase + [f"w{rng.randint(0, 5000)}" for _ in range(185)] for _ in range(12)]
+    texts.append([w if at % 10 else "changed" for at, w in enumerate(texts[0])])
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, words array<string>")
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    rows = table.select("id", F.size("words").alias("n"), lines.wide_parity(hashes).alias("p")).select("id", "n", "p.*")
+    one, other = rows.alias("one"), rows.alias("other")
+    parities = tuple(c for c in rows.columns if c not in ("id", "n"))
+    pairs = one.join(other, (F.col("one.id") < F.col("other.id")) & lines.comparable("one", "other", parities))
+    assert [tuple(r) for r in pairs.select("one.id", "other.id").collect()] == [(0, 12)]
+
+
 def test_exact_repeats_are_found_whatever_the_length(spark):
     text = "All rights reserved.\n \t\n\n}\n東京は日本の首都です。\na\tb\tc"
     found = lines.repeated_lines(spark.createDataFrame([(1, text), (2, text)], SCHEMA)).collect()

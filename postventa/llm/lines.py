@@ -266,8 +266,9 @@ def comparable(one: str, other: str, parities: tuple[str, ...] = ("parity",)) ->
 def with_likely_copies(similar: DataFrame) -> DataFrame:
     """``line_id`` of the lines that share a key with a line they can be a near copy of."""
     one, other = similar.alias("one"), similar.alias("other")
-    pairs = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.line_id") < F.col("other.line_id")) & comparable("one", "other"))
-    return pairs.select(F.explode(F.array("one.line_id", "other.line_id")).alias("line_id")).distinct()
+    shared = (F.col("one.key") == F.col("other.key")) & (F.col("one.line_id") != F.col("other.line_id"))
+    # One such line is enough, so large groups of copies make no pairs.
+    return one.join(other, shared & comparable("one", "other"), "left_semi").select("line_id").distinct()
 
 
 def copies_of_long_lines(documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:

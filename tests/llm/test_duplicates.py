@@ -148,6 +148,13 @@ def test_long_lines_with_a_common_phrase_are_told_apart_without_their_texts(spar
     assert [tuple(r) for r in pairs.select("one.id", "other.id").collect()] == [(0, 12)]
 
 
+def test_likely_copies_are_found_without_pairing_all_lines(spark):
+    rows = [(i, 7, 30 if i < 500 else 60 + 10 * (i - 500), 0) for i in range(503)]
+    found = lines.with_likely_copies(spark.createDataFrame(rows, "line_id long, key long, n int, parity long"))
+    assert {r.line_id for r in found.collect()} == set(range(500))
+    assert "Inner" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_exact_repeats_are_found_whatever_the_length(spark):
     text = "All rights reserved.\n \t\n\n}\n東京は日本の首都です。\na\tb\tc"
     found = lines.repeated_lines(spark.createDataFrame([(1, text), (2, text)], SCHEMA)).collect()

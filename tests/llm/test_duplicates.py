@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -155,6 +156,20 @@ def test_likely_copies_are_found_without_pairing_all_lines(spark):
     assert "Inner" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_large_groups_of_copies_are_resolved_without_forming_their_pairs():
+    # One list of 3,000 lines that are all near copies of each other, and one of two unrelated lines.
+    size = 3000
+    lists = [
+        [{"rank": i, "after": -1, "n": 30, **{f"p{k}": 0 for k in range(lines.PARITIES)}} for i in reversed(range(size))],
+        [{"rank": size + i, "after": -1, "n": 30, **{f"p{k}": -i for k in range(lines.PARITIES)}} for i in range(2)],
+    ]
+    batch = pa.RecordBatch.from_arrays([pa.array(lists)], ["members"])
+    first = next(lines.earliest_partners(1)(iter([batch])))
+    assert sorted(zip(*(c.to_pylist() for c in first.columns), strict=True)) == [(i, 0) for i in range(1, size)]
+    third = next(lines.earliest_partners(3)(iter([batch])))
+    assert third.num_rows == 1 + 2 + 3 * (size - 3)
+
+
 def test_exact_repeats_are_found_whatever_the_length(spark):
     text = "All rights reserved.\n \t\n\n}\n東京は日本の首都です。\na\tb\tc"
     found = lines.repeated_lines(spark.createDataFrame([(1, text), (2, text)], SCHEMA)).collect()

@@ -49,6 +49,7 @@ ROWS_TO_SEND = 2_000_000
 PARITIES = 4
 # Words are counted in as many classes before two lines are compared in order.
 CLASSES = 512
+LISTS_AT_ONCE = 500
 LINES_PER_DOCUMENT = Decimal(10**10)
 # Tells apart documents that share an id.
 TIES = Decimal(10**8)
@@ -57,7 +58,7 @@ NO_ID = Decimal(10**19)
 # Spark's seed for xxhash64.
 SEED = 42
 # Texts are described in parts of about this many bytes, which fit a processor's cache.
-BYTES_AT_ONCE = 1 << 19
+BYTES_AT_ONCE = 1 << 18
 # Lines whose word pairs are sorted at once; their numbers take 16 bits of a sort key.
 LINES_AT_ONCE = 1 << 16
 FACTOR = 0x9E3779B97F4A7C15
@@ -180,18 +181,24 @@ def copies_but_for_a_word(documents: DataFrame, lines: DataFrame, firsts: DataFr
     return verified.groupBy("row", "place").agg(F.min("original").alias("original"))
 
 
+def class_counts(lists: pa.Array, classes: int) -> Iterator[np.ndarray]:
+    """How many numbers of each list fall into each of ``classes`` classes, for some lists at
+    a time, as a task's memory holds few such tables."""
+    for low in range(0, len(lists), LISTS_AT_ONCE):
+        part = lists.slice(low, LISTS_AT_ONCE)
+        first = np.repeat(np.arange(len(part)) * classes, pc.list_value_length(part).to_numpy())
+        yield np.bincount(first + part.flatten().to_numpy() % classes, minlength=len(part) * classes)
+
+
 def wide_parity(hashes: Column) -> Column:
     """Like ``word_parity``, in ``PARITIES`` times 64 bits and from arrays of hashes: in lines
     of more than a hundred words, 64 bits no longer tell unrelated lines apart."""
     fields = [pa.field(f"p{k}", pa.int64()) for k in range(PARITIES)]
 
-    def parities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch).to_numpy()
-            place = np.repeat(np.arange(len(sizes)) * 64 * PARITIES, sizes) + batch.flatten().to_numpy() % (64 * PARITIES)
-            odd = np.bincount(place, minlength=len(sizes) * 64 * PARITIES).astype(np.uint8) & 1
-            numbers = np.packbits(odd, bitorder="little").view(np.int64).reshape(-1, PARITIES)
-            yield pa.StructArray.from_arrays([pa.array(column.copy()) for column in numbers.T], fields=fields)
+    def parities(batch: pa.Array) -> pa.Array:
+        odd = [np.packbits((times & 1).astype(np.uint8), bitorder="little") for times in class_counts(batch, 64 * PARITIES)]
+        numbers = np.concatenate([np.empty(0, np.uint8), *odd]).view(np.int64).reshape(-1, PARITIES)
+        return pa.StructArray.from_arrays([pa.array(column.copy()) for column in numbers.T], fields=fields)
 
     return F.arrow_udf(parities, ", ".join(f"p{k} long" for k in range(PARITIES)))(hashes)
 
@@ -362,11 +369,10 @@ def as_characters(hashes: Column) -> Column:
     Texts of this kind are twice as many edits apart as the words."""
     free, fixed = np.int64(0x003F3F3F003F3F3F), np.uint64(0xF1808080F2808080).astype(np.int64)
 
-    def characters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            codes = (batch.flatten().to_numpy() & free | fixed).astype(">i8").tobytes()
-            ends = np.append(0, np.cumsum(pc.list_value_length(batch).to_numpy(), dtype=np.int32) * 8).astype(np.int32)
-            yield pa.Array.from_buffers(pa.string(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
+    def characters(batch: pa.Array) -> pa.Array:
+        codes = (batch.flatten().to_numpy() & free | fixed).astype(">i8").tobytes()
+        ends = np.append(0, np.cumsum(pc.list_value_length(batch).to_numpy(), dtype=np.int32) * 8).astype(np.int32)
+        return pa.Array.from_buffers(pa.string(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
 
     return F.arrow_udf(characters, "string")(hashes)
 
@@ -374,13 +380,10 @@ def as_characters(hashes: Column) -> Column:
 def word_counts(hashes: Column) -> Column:
     """How many words of a line fall into each of ``CLASSES`` classes, 255 at most, as bytes."""
 
-    def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            line = np.repeat(np.arange(len(batch)) * CLASSES, pc.list_value_length(batch).to_numpy())
-            times = np.bincount(line + batch.flatten().to_numpy() % CLASSES, minlength=len(batch) * CLASSES)
-            ends = np.arange(len(batch) + 1, dtype=np.int32) * np.int32(CLASSES)
-            data = np.minimum(times, 255).astype(np.uint8).tobytes()
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    def counts(batch: pa.Array) -> pa.Array:
+        ends = np.arange(len(batch) + 1, dtype=np.int32) * np.int32(CLASSES)
+        data = b"".join(np.minimum(times, 255).astype(np.uint8).tobytes() for times in class_counts(batch, CLASSES))
+        return pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
     return F.arrow_udf(counts, "binary")(hashes)
 
@@ -391,8 +394,11 @@ def changed_words(one: Column, other: Column) -> Column:
 
     def changed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for pair in batches:
-            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, CLASSES) for c in pair)
-            yield pa.array((np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64))
+            found = [np.empty(0, np.int64)]
+            for low in range(0, len(pair[0]), LISTS_AT_ONCE):
+                a, b = (np.frombuffer(b"".join(c.slice(low, LISTS_AT_ONCE).to_pylist()), np.uint8).reshape(-1, CLASSES) for c in pair)
+                found.append((np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64))
+            yield pa.array(np.concatenate(found))
 
     return F.arrow_udf(changed, "long")(one, other)
 
